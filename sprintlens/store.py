@@ -1,0 +1,91 @@
+"""A folder of table versions with a commit log.
+
+Layout under `root`:
+
+* `<table>/v<version>/` - one complete Parquet copy of a table per version;
+* `_commits/v<version>/` - a one-row record written after every table of the version.
+
+A version is visible only once its commit record exists, so readers never see half a load. A
+version number is derived from the input it applies (for example the last load_id), which makes
+a retried or repeated job find its own commit and stop: reruns are no-ops. Writes overwrite the
+version's folders, so a job that died half-way simply writes them again. All reads and writes go
+through Spark, so `root` may be any shared file system Spark can reach.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+COMMIT_SCHEMA = "version long, watermark long, tables string, committed_at timestamp"
+
+
+class VersionedStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/v{version:019d}"
+
+    def commits(self) -> list[dict]:
+        """Committed versions, oldest first (one small row per version)."""
+        try:
+            log = (
+                self.spark.read.schema(COMMIT_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/_commits")
+            )
+            rows = log.orderBy("version").collect()
+        except AnalysisException:
+            return []
+        return [r.asDict() for r in rows]
+
+    def latest(self) -> dict | None:
+        commits = self.commits()
+        return commits[-1] if commits else None
+
+    def is_committed(self, version: int) -> bool:
+        return any(c["version"] == version for c in self.commits())
+
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """A table as of `version` (default: the latest committed one)."""
+        if version is None:
+            latest = self.latest()
+            if latest is None:
+                raise LookupError(f"no committed version in {self.root}")
+            version = latest["version"]
+        return self.spark.read.parquet(self._path(table, version))
+
+    def publish(self, version: int, tables: dict[str, DataFrame], watermark: int) -> bool:
+        """Write every table of `version`, then its commit record.
+
+        Returns False without writing when the version is already committed.
+        """
+        if self.is_committed(version):
+            return False
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(self._path(name, version))
+        record = self.spark.createDataFrame(
+            [(version, watermark, ",".join(sorted(tables)), dt.datetime.now(dt.timezone.utc))],
+            COMMIT_SCHEMA,
+        )
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/v{version:019d}")
+        return True
+
+
+def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], version: int = 1):
+    """Publish `tables` as `version` of the store at `root` and return them read back."""
+    store = VersionedStore(spark, root)
+    store.publish(version, tables, watermark=version)
+    return {name: store.read(name, version) for name in tables}
+
+
+def add_columns_if_missing(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    for name, ddl_type in columns.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(ddl_type))
+    return df
