@@ -21,8 +21,17 @@ STORY_UPDATABLE = ["project", "name"]
 
 
 def stable_id(*columns: str) -> Column:
-    """A UUID-shaped id derived from a natural key, identical on every rerun."""
-    h = F.sha2(F.to_json(F.struct(*columns)), 256)
+    """A UUID-shaped id derived from a natural key, identical on every rerun.
+
+    The SHA-256 input is every key part but the last prefixed by its UTF-8 byte length and ':',
+    then the last part, so different keys never share an input.
+    """
+    parts = []
+    for c in columns[:-1]:
+        text = F.col(c).cast("string")
+        parts += [F.octet_length(text).cast("string"), F.lit(":"), text]
+    parts.append(F.col(columns[-1]).cast("string"))
+    h = F.sha2(F.concat(*parts), 256)
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12),
