@@ -24,6 +24,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores before CPU-heavy parsing.
+
+    Large inputs already have far more splits than cores and are returned as they are; small
+    files (one row group, one task) are dealt round-robin over the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add `name` = 1, 2, ... following `order`, without moving all rows into one task.
 

@@ -18,9 +18,9 @@ TRAILING_SPACE = r"[\s\p{Z}\x{FEFF}]*$"
 INT_MAX = 2_147_483_647
 
 # Optional sign, then the leading ASCII digits of the text.
-_HOURS = LEADING_SPACE + r"([+-]?)([0-9]+)"
+_HOURS = LEADING_SPACE + r"([+-]?[0-9]+)"
 # A leading day/month/year with a one- or two-digit day and month and a four-digit year.
-_DAY_FIRST = LEADING_SPACE + r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_DAY_FIRST = LEADING_SPACE + r"([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -40,20 +40,15 @@ def whole_hours(text: str | Column) -> tuple[Column, Column]:
 
     Returns (hours, overflow). The hours are the optionally signed leading integer of the
     trimmed text before any ':'; no digits or a negative value give 0. `overflow` is true when
-    the value does not fit a 32-bit integer, which rejects the row.
+    the value does not fit a 32-bit integer, which rejects the row. One regular expression per
+    row; the rest are casts.
     """
-    t = col(text)
-    sign = F.regexp_extract(t, _HOURS, 1)
-    digits = F.regexp_extract(t, _HOURS, 2)
-    significant = F.regexp_replace(digits, r"^0+", "")
-    too_big = (F.length(significant) > 10) | (
-        (F.length(significant) > 0) & (F.coalesce(significant, F.lit("0")).cast("long") > INT_MAX)
-    )
-    overflow = F.coalesce((sign != F.lit("-")) & (digits != F.lit("")) & too_big, F.lit(False))
-    hours = (
-        F.when(t.isNull() | (digits == F.lit("")) | (sign == F.lit("-")) | overflow, F.lit(0))
-        .otherwise(F.when(significant == F.lit(""), F.lit("0")).otherwise(significant).cast("int"))
-    )
+    number = F.regexp_extract(col(text), _HOURS, 1)
+    value = number.try_cast("decimal(38,0)")
+    found = F.coalesce(number != F.lit(""), F.lit(False))
+    negative = number.startswith("-")
+    overflow = found & ~negative & F.coalesce(value > F.lit(INT_MAX), F.lit(True))
+    hours = F.when(found & ~negative & ~overflow, value.cast("int")).otherwise(F.lit(0))
     return hours, overflow
 
 
@@ -63,13 +58,9 @@ def day_first_timestamp(text: str | Column) -> tuple[Column, Column]:
     Returns (timestamp, invalid). Text without such a prefix gives NULL and is valid; a prefix
     naming an impossible date or year 0 is invalid, which rejects the row.
     """
-    t = col(text)
-    day = F.regexp_extract(t, _DAY_FIRST, 1)
-    month = F.regexp_extract(t, _DAY_FIRST, 2)
-    year = F.regexp_extract(t, _DAY_FIRST, 3)
-    matched = F.coalesce(year != F.lit(""), F.lit(False))
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.when(matched & (year != F.lit("0000")), F.try_to_date(iso, "yyyy-MM-dd"))
+    prefix = F.regexp_extract(col(text), _DAY_FIRST, 1)
+    matched = F.coalesce(prefix != F.lit(""), F.lit(False))
+    parsed = F.when(matched & ~prefix.endswith("/0000"), F.try_to_date(prefix, "d/M/yyyy"))
     invalid = matched & parsed.isNull()
     return utc_midnight(parsed), invalid
 

@@ -73,6 +73,16 @@ class LoadBatch:
             self.subtasks_classified, self.known, ingest.SUBTASK_ROW_COLUMNS
         )
 
+    def persist(self) -> "LoadBatch":
+        """Keep the classified rows for jobs that derive several tables from them."""
+        self.stories_classified.persist()
+        self.subtasks_classified.persist()
+        return self
+
+    def unpersist(self) -> None:
+        self.stories_classified.unpersist()
+        self.subtasks_classified.unpersist()
+
     def subtask_loads(self) -> DataFrame:
         return self.known.where(F.col("kind") == F.lit(S.SUBTASK_KIND)).select(
             "load_id", "sprint_id", "as_of"
@@ -203,7 +213,7 @@ def run_daily_load(
     if store.is_committed(last):
         return {name: store.read(name, last) for name in tables}
     sprints = t.sprints()
-    batch = LoadBatch(t, pending, sprints)
+    batch = LoadBatch(t, pending, sprints).persist()
     next_subtasks = merge.upsert_subtasks(subtasks, batch.subtasks)
     next_stories = merge.upsert_stories(stories, batch.stories, job_time or _now())
     timeline = history.kpi_timeline(subtasks, batch.subtasks, batch.subtask_loads())
@@ -219,6 +229,7 @@ def run_daily_load(
         "load_summary": batch.summary(stories, subtasks),
         "kpi_history": timeline,
     }, watermark=last)
+    batch.unpersist()
     return {name: store.read(name, last) for name in tables}
 
 
