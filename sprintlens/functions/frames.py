@@ -25,10 +25,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores before CPU-heavy parsing.
+    """Deal a scan with fewer splits than the cluster has cores round-robin over all cores.
 
-    Large inputs already have far more splits than cores and are returned as they are; small
-    files (one row group, one task) are dealt round-robin over the default parallelism.
+    Used before CPU-heavy parsing that is written out directly. Large inputs already have far
+    more splits than cores and are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -31,43 +31,53 @@ def kpi_timeline(store: DataFrame, rows: DataFrame, loads: DataFrame) -> DataFra
     `store` is the distinct subtask table before the loads, `rows` the accepted rows of the
     subtask loads being applied and `loads` those loads (load_id, sprint_id, as_of). Each load
     gets its own sprint's KPIs right after it is merged, also when it changed nothing.
+
+    Rows meet the stored flags of their key first (one shuffle by key); each row's contribution
+    is then two longs, so the per-(key, load) reduction and the per-key window run on that same
+    partitioning without further shuffles. Only the per-(sprint, load) sums move again.
     """
-    versions = rows.groupBy(*SUBTASK_KEY, "load_id").agg(
-        F.max(F.struct("row_no", "hours", "status", "completed_at")).alias("_v"),
-        F.first("sprint_id").alias("load_sprint"),
-    )
+    b_total, b_done = _contribution(F.col("hours"), F.col("done_manual"), F.col("status"),
+                                    F.col("completed_at"), F.col("hidden"))
     base = store.select(
-        *SUBTASK_KEY, F.col("sprint_id").alias("base_sprint"), F.col("hours").alias("b_hours"),
-        F.col("status").alias("b_status"), F.col("completed_at").alias("b_completed"),
-        "done_manual", "hidden", F.lit(True).alias("_stored"),
+        *SUBTASK_KEY, F.col("sprint_id").alias("base_sprint"),
+        F.col("done_manual").alias("b_manual"), F.col("hidden").alias("b_hidden"),
+        b_total.alias("b_total"), b_done.alias("b_done"), F.lit(True).alias("_stored"),
+    )
+    joined = rows.select(*SUBTASK_KEY, "load_id", "row_no", "hours", "status", "completed_at").join(
+        base, SUBTASK_KEY, "left"
     )
-    by_key = Window.partitionBy(*SUBTASK_KEY).orderBy("load_id")
-    joined = versions.join(base, SUBTASK_KEY, "left")
     stored = F.coalesce(F.col("_stored"), F.lit(False))
-    dm = F.when(stored, F.col("done_manual")).otherwise(F.lit(False))
-    hid = F.when(stored, F.col("hidden")).otherwise(F.lit(False))
-    total, finished = _contribution(
-        F.col("_v.hours"), dm, F.col("_v.status"), F.col("_v.completed_at"), hid
+    total, done = _contribution(
+        F.col("hours"), F.when(stored, F.col("b_manual")).otherwise(F.lit(False)),
+        F.col("status"), F.col("completed_at"),
+        F.when(stored, F.col("b_hidden")).otherwise(F.lit(False)),
     )
-    b_total, b_finished = _contribution(
-        F.col("b_hours"), F.col("done_manual"), F.col("b_status"), F.col("b_completed"),
-        F.col("hidden"),
+    versions = (
+        joined.select(
+            *SUBTASK_KEY, "load_id", "row_no", "base_sprint",
+            stored.alias("stored"),
+            F.coalesce("b_total", F.lit(0).cast("long")).alias("start_total"),
+            F.coalesce("b_done", F.lit(0).cast("long")).alias("start_done"),
+            total.alias("t"), done.alias("f"),
+        )
+        .groupBy(*SUBTASK_KEY, "load_id", "base_sprint", "stored", "start_total", "start_done")
+        .agg(F.max_by("t", "row_no").alias("t"), F.max_by("f", "row_no").alias("f"))
+        .join(loads.select("load_id", F.col("sprint_id").alias("load_sprint")), "load_id")
     )
-    start_total = F.when(stored, b_total).otherwise(F.lit(0).cast("long"))
-    start_finished = F.when(stored, b_finished).otherwise(F.lit(0).cast("long"))
+    by_key = Window.partitionBy(*SUBTASK_KEY).orderBy("load_id")
     deltas = (
-        joined.withColumn("key_sprint", F.when(stored, F.col("base_sprint")).otherwise(
-            F.first("load_sprint").over(by_key)))
-        .withColumn("t", total).withColumn("f", finished)
-        .withColumn("d_total", F.col("t") - F.coalesce(F.lag("t").over(by_key), start_total))
-        .withColumn("d_done", F.col("f") - F.coalesce(F.lag("f").over(by_key), start_finished))
-        .groupBy(F.col("key_sprint").alias("sprint_id"), "load_id")
+        versions.select(
+            "load_id",
+            F.when(F.col("stored"), F.col("base_sprint"))
+            .otherwise(F.first("load_sprint").over(by_key)).alias("sprint_id"),
+            (F.col("t") - F.coalesce(F.lag("t").over(by_key), F.col("start_total"))).alias("d_total"),
+            (F.col("f") - F.coalesce(F.lag("f").over(by_key), F.col("start_done"))).alias("d_done"),
+        )
+        .groupBy("sprint_id", "load_id")
         .agg(F.sum("d_total").alias("d_total"), F.sum("d_done").alias("d_done"))
     )
-    b_t, b_f = _contribution(F.col("hours"), F.col("done_manual"), F.col("status"),
-                             F.col("completed_at"), F.col("hidden"))
     baseline = store.groupBy("sprint_id").agg(
-        F.sum(b_t).alias("d_total"), F.sum(b_f).alias("d_done")
+        F.sum(b_total).alias("d_total"), F.sum(b_done).alias("d_done")
     ).withColumn("load_id", F.lit(-1).cast("long"))
     markers = loads.select(
         "sprint_id", "load_id", "as_of",
@@ -83,18 +93,15 @@ def kpi_timeline(store: DataFrame, rows: DataFrame, loads: DataFrame) -> DataFra
     running = Window.partitionBy("sprint_id").orderBy("load_id", "_marker").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return (
-        changes.unionByName(markers)
-        .withColumn("total_hours", F.sum("d_total").over(running))
-        .withColumn("done_hours", F.sum("d_done").over(running))
-        .where(F.col("_marker") == 1)
-        .select(
-            "load_id", "sprint_id", "as_of",
-            F.col("total_hours").cast("long").alias("total_hours"),
-            F.col("done_hours").cast("long").alias("done_hours"),
-        )
-        .withColumn("pending_hours", F.col("total_hours") - F.col("done_hours"))
-        .withColumn("pct_done", pct_done("done_hours", "total_hours"))
+    totals = changes.unionByName(markers).select(
+        "load_id", "sprint_id", "as_of", "_marker",
+        F.sum("d_total").over(running).cast("long").alias("total_hours"),
+        F.sum("d_done").over(running).cast("long").alias("done_hours"),
+    )
+    return totals.where(F.col("_marker") == 1).select(
+        "load_id", "sprint_id", "as_of", "total_hours", "done_hours",
+        (F.col("total_hours") - F.col("done_hours")).alias("pending_hours"),
+        pct_done("done_hours", "total_hours").alias("pct_done"),
     )
 
 

@@ -45,36 +45,33 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def classify_story_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Every story export row, typed, with `reason` NULL when the row is accepted."""
-    typed = _with_load(rows, loads, S.STORY_KIND).select(
+def _typed_story_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    return _with_load(rows, loads, S.STORY_KIND).select(
         "load_id", "row_no", "sprint_id",
         first_filled(*_field(S.STORY_KIND, "task_id").columns).alias("task_id"),
         first_filled(*_field(S.STORY_KIND, "project").columns).alias("project"),
         first_filled(*_field(S.STORY_KIND, "name").columns).alias("name"),
     )
-    return typed.withColumn("reason", _first_reason(
+
+
+def _story_checks() -> list[tuple[Column, str]]:
+    return [
         (F.col("task_id").isNull(), MISSING_TASK_ID),
         (F.col("project").isNull(), MISSING_PROJECT),
         (F.col("name").isNull(), MISSING_NAME),
-    ))
+    ]
 
 
-def classify_subtask_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Every subtask export row, typed, with `reason` NULL when the row is accepted.
-
-    Owner defaults to the no-owner mark, status to '' and hours to 0. Hours are the leading
-    whole number of the duration; dates are a leading day/month/year at 00:00 UTC.
-    """
-    hours_text = first_filled(*_field(S.SUBTASK_KIND, "hours").columns)
-    hours, overflow = whole_hours(hours_text)
+def _typed_subtask_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Typed subtask fields plus the three parse failure flags."""
+    hours, overflow = whole_hours(first_filled(*_field(S.SUBTASK_KIND, "hours").columns))
     created, bad_created = day_first_timestamp(
         first_filled(*_field(S.SUBTASK_KIND, "created_at").columns)
     )
     completed, bad_completed = day_first_timestamp(
         first_filled(*_field(S.SUBTASK_KIND, "completed_at").columns)
     )
-    typed = _with_load(rows, loads, S.SUBTASK_KIND).select(
+    return _with_load(rows, loads, S.SUBTASK_KIND).select(
         "load_id", "row_no", "sprint_id",
         first_filled(*_field(S.SUBTASK_KIND, "story_task_id").columns).alias("story_task_id"),
         first_filled(*_field(S.SUBTASK_KIND, "name").columns).alias("name"),
@@ -89,25 +86,58 @@ def classify_subtask_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
         bad_created.alias("_bad_created"),
         bad_completed.alias("_bad_completed"),
     )
-    return typed.withColumn("reason", _first_reason(
+
+
+def _subtask_checks() -> list[tuple[Column, str]]:
+    return [
         (F.col("story_task_id").isNull(), MISSING_TASK_ID),
         (F.col("name").isNull(), MISSING_NAME),
         (F.col("_overflow"), HOURS_OVERFLOW),
         (F.col("_bad_created"), BAD_CREATED_DATE),
         (F.col("_bad_completed"), BAD_COMPLETED_DATE),
-    )).drop("_overflow", "_bad_created", "_bad_completed")
+    ]
+
+
+def _passes(checks: list[tuple[Column, str]]) -> Column:
+    """True when no check fails; evaluated left to right and stops at the first failure."""
+    out = ~checks[0][0]
+    for condition, _ in checks[1:]:
+        out = out & ~condition
+    return out
+
+
+def classify_story_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every story export row, typed, with `reason` NULL when the row is accepted."""
+    return _typed_story_rows(rows, loads).withColumn("reason", _first_reason(*_story_checks()))
+
+
+def classify_subtask_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every subtask export row, typed, with `reason` NULL when the row is accepted.
+
+    Owner defaults to the no-owner mark, status to '' and hours to 0. Hours are the leading
+    whole number of the duration; dates are a leading day/month/year at 00:00 UTC.
+    """
+    return (
+        _typed_subtask_rows(rows, loads)
+        .withColumn("reason", _first_reason(*_subtask_checks()))
+        .drop("_overflow", "_bad_created", "_bad_completed")
+    )
 
 
 def normalize_story_export(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Accepted story rows: (load_id, row_no, sprint_id, task_id, project, name)."""
-    return classify_story_rows(rows, loads).where(F.col("reason").isNull()).select(
+    return _typed_story_rows(rows, loads).where(_passes(_story_checks())).select(
         *STORY_ROW_COLUMNS
     )
 
 
 def normalize_subtask_export(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Accepted subtask rows with typed owner, hours, status and dates."""
-    return classify_subtask_rows(rows, loads).where(F.col("reason").isNull()).select(
+    """Accepted subtask rows with typed owner, hours, status and dates.
+
+    The acceptance test is a short-circuit conjunction of the checks, which Spark evaluates in
+    the scan next to the parsing.
+    """
+    return _typed_subtask_rows(rows, loads).where(_passes(_subtask_checks())).select(
         *SUBTASK_ROW_COLUMNS
     )
 
@@ -124,14 +154,20 @@ def rejected_export_rows(
 
     Every row of a load for an unknown sprint is rejected with 'unknown_sprint' first.
     """
-    known = known_loads(loads, sprints).select("load_id", F.lit(True).alias("_known"))
+    return rejected_rows(
+        {S.STORY_KIND: classify_story_rows(story_rows, loads),
+         S.SUBTASK_KIND: classify_subtask_rows(subtask_rows, loads)},
+        known_loads(loads, sprints),
+    )
+
+
+def rejected_rows(classified: dict[str, DataFrame], known: DataFrame) -> DataFrame:
+    """Rejected rows from already classified rows of each kind and the known loads."""
+    known_ids = known.select("load_id", F.lit(True).alias("_known"))
     parts = []
-    for kind, classified in (
-        (S.STORY_KIND, classify_story_rows(story_rows, loads)),
-        (S.SUBTASK_KIND, classify_subtask_rows(subtask_rows, loads)),
-    ):
+    for kind, rows in classified.items():
         parts.append(
-            classified.join(known, "load_id", "left")
+            rows.join(known_ids, "load_id", "left")
             .withColumn("reason", F.when(F.col("_known").isNull(), F.lit(UNKNOWN_SPRINT))
                         .otherwise(F.col("reason")))
             .where(F.col("reason").isNotNull())

@@ -9,16 +9,18 @@ subtask, story and burndown tables together.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens import schemas as S
 from sprintlens.operators import calendar, history, ingest, merge
+from sprintlens.functions.frames import spread
 from sprintlens.operators.actuals import distinct_points
 from sprintlens.session import new_run_folder
 from sprintlens.sources.tables import Tables
-from sprintlens.store import VersionedStore, write_version
+from sprintlens.store import VersionedStore
 
 
 def _now() -> dt.datetime:
@@ -49,48 +51,58 @@ def export_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.export_header_check(t.story_export(), t.subtask_export(), t.loads())
 
 
-def _accepted(classified: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
-    return (
-        classified.where(F.col("reason").isNull())
-        .join(known.select("load_id"), "load_id", "left_semi")
-        .select(*columns)
-    )
-
-
 class LoadBatch:
-    """The accepted and rejected rows of a set of manifest rows, against a sprint table."""
+    """The accepted and rejected rows of a set of manifest rows, against a sprint table.
+
+    Without `stage`, the rows are lazy views over the exports. A job that derives several tables
+    from them passes `stage(name, df) -> df`, which writes the classified rows once (parsed in
+    parallel over all cores) and hands back the written copy, from which every later table reads.
+    """
 
-    def __init__(self, tables: Tables, manifest: DataFrame, sprints: DataFrame):
+    def __init__(
+        self,
+        tables: Tables,
+        manifest: DataFrame,
+        sprints: DataFrame,
+        stage: Callable[[str, DataFrame], DataFrame] | None = None,
+    ):
         self.manifest = manifest
         self.known = ingest.known_loads(manifest, sprints)
         ids = manifest.select("load_id")
         self.story_rows = tables.story_export().join(ids, "load_id", "left_semi")
         self.subtask_rows = tables.subtask_export().join(ids, "load_id", "left_semi")
-        self.stories_classified = ingest.classify_story_rows(self.story_rows, manifest)
-        self.subtasks_classified = ingest.classify_subtask_rows(self.subtask_rows, manifest)
-        self.stories = _accepted(self.stories_classified, self.known, ingest.STORY_ROW_COLUMNS)
-        self.subtasks = _accepted(
-            self.subtasks_classified, self.known, ingest.SUBTASK_ROW_COLUMNS
+        known_ids = self.known.select("load_id")
+        if stage is None:
+            self.stories_classified = ingest.classify_story_rows(self.story_rows, manifest)
+            self.subtasks_classified = ingest.classify_subtask_rows(self.subtask_rows, manifest)
+            self.stories = ingest.normalize_story_export(self.story_rows, manifest).join(
+                known_ids, "load_id", "left_semi")
+            self.subtasks = ingest.normalize_subtask_export(self.subtask_rows, manifest).join(
+                known_ids, "load_id", "left_semi")
+        else:
+            self.stories_classified = stage("classified_stories", ingest.classify_story_rows(
+                spread(self.story_rows), manifest))
+            self.subtasks_classified = stage("classified_subtasks", ingest.classify_subtask_rows(
+                spread(self.subtask_rows), manifest))
+            self.stories = self._accepted(self.stories_classified, ingest.STORY_ROW_COLUMNS)
+            self.subtasks = self._accepted(self.subtasks_classified, ingest.SUBTASK_ROW_COLUMNS)
+
+    def _accepted(self, classified: DataFrame, columns: list[str]) -> DataFrame:
+        return (
+            classified.where(F.col("reason").isNull())
+            .join(self.known.select("load_id"), "load_id", "left_semi")
+            .select(*columns)
         )
 
-    def persist(self) -> "LoadBatch":
-        """Keep the classified rows for jobs that derive several tables from them."""
-        self.stories_classified.persist()
-        self.subtasks_classified.persist()
-        return self
-
-    def unpersist(self) -> None:
-        self.stories_classified.unpersist()
-        self.subtasks_classified.unpersist()
-
     def subtask_loads(self) -> DataFrame:
         return self.known.where(F.col("kind") == F.lit(S.SUBTASK_KIND)).select(
             "load_id", "sprint_id", "as_of"
         )
 
-    def rejected(self, sprints: DataFrame) -> DataFrame:
-        return ingest.rejected_export_rows(
-            self.story_rows, self.subtask_rows, self.manifest, sprints
+    def rejected(self) -> DataFrame:
+        return ingest.rejected_rows(
+            {S.STORY_KIND: self.stories_classified, S.SUBTASK_KIND: self.subtasks_classified},
+            self.known,
         )
 
     def summary(self, stories: DataFrame, subtasks: DataFrame) -> DataFrame:
@@ -101,25 +113,38 @@ class LoadBatch:
         )
 
 
+def _staged(
+    spark: SparkSession, t: Tables, job: str, store_root: str | None
+) -> tuple[VersionedStore, LoadBatch, Callable[[str, DataFrame], DataFrame]]:
+    """A store for one run of `job` and the whole manifest's batch, classified once into it."""
+    store = VersionedStore(spark, store_root or new_run_folder(spark, job))
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return store.stage(1, name, df)
+
+    return store, LoadBatch(t, t.loads(), t.sprints(), stage), stage
+
+
 def upsert_stories(
     spark: SparkSession, base_dir: str, store_root: str | None = None,
     job_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Merge every story load of a known sprint into the story table."""
     t = Tables(spark, base_dir)
-    batch = LoadBatch(t, t.loads(), t.sprints())
-    table = merge.upsert_stories(t.stories(), batch.stories, job_time or _now())
-    root = store_root or new_run_folder(spark, "upsert_stories")
-    return write_version(spark, root, {"stories": table})["stories"]
+    store, batch, stage = _staged(spark, t, "upsert_stories", store_root)
+    table = stage("stories", merge.upsert_stories(t.stories(), batch.stories, job_time or _now()))
+    store.commit(1, ["classified_stories", "classified_subtasks", "stories"], watermark=1)
+    return table
 
 
 def upsert_subtasks(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge every subtask load of a known sprint into the subtask table."""
     t = Tables(spark, base_dir)
-    batch = LoadBatch(t, t.loads(), t.sprints())
-    table = merge.upsert_subtasks(merge.distinct_subtasks(t.subtasks()), batch.subtasks)
-    root = store_root or new_run_folder(spark, "upsert_subtasks")
-    return write_version(spark, root, {"subtasks": table})["subtasks"]
+    store, batch, stage = _staged(spark, t, "upsert_subtasks", store_root)
+    table = stage("subtasks", merge.upsert_subtasks(
+        merge.distinct_subtasks(t.subtasks()), batch.subtasks))
+    store.commit(1, ["classified_stories", "classified_subtasks", "subtasks"], watermark=1)
+    return table
 
 
 def rebuild_store_from_exports(
@@ -128,49 +153,56 @@ def rebuild_store_from_exports(
 ) -> DataFrame:
     """Rebuild stories and subtasks from the export history alone, starting empty."""
     t = Tables(spark, base_dir)
-    batch = LoadBatch(t, t.loads(), t.sprints())
-    subtasks = merge.upsert_subtasks(merge.empty_like(spark, merge.SUBTASK_DDL), batch.subtasks)
-    stories = merge.upsert_stories(
-        merge.empty_like(spark, merge.STORY_DDL), batch.stories, job_time or _now()
-    )
-    root = store_root or new_run_folder(spark, "rebuild_store_from_exports")
-    out = write_version(spark, root, {
-        "subtasks": subtasks, "stories": stories, "rejected_rows": batch.rejected(t.sprints()),
-    })
-    return out["subtasks"]
-
-
-def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, batch, stage = _staged(spark, t, "rebuild_store_from_exports", store_root)
+    subtasks = stage("subtasks", merge.upsert_subtasks(
+        merge.empty_like(spark, merge.SUBTASK_DDL), batch.subtasks))
+    stage("stories", merge.upsert_stories(
+        merge.empty_like(spark, merge.STORY_DDL), batch.stories, job_time or _now()))
+    stage("rejected_rows", batch.rejected())
+    store.commit(1, ["classified_stories", "classified_subtasks", "subtasks", "stories",
+                     "rejected_rows"], watermark=1)
+    return subtasks
+
+
+def load_summary(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Rows read, accepted and rejected and keys created or updated, per registered load."""
     t = Tables(spark, base_dir)
-    batch = LoadBatch(t, t.loads(), t.sprints())
-    return batch.summary(t.stories(), t.subtasks())
+    store, batch, stage = _staged(spark, t, "load_summary", store_root)
+    report = stage("load_summary", batch.summary(t.stories(), t.subtasks()))
+    store.commit(1, ["classified_stories", "classified_subtasks", "load_summary"], watermark=1)
+    return report
 
 
-def kpi_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def kpi_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Each sprint's hour totals right after every subtask load of it is merged."""
     t = Tables(spark, base_dir)
-    batch = LoadBatch(t, t.loads(), t.sprints())
-    return history.kpi_timeline(
-        merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()
-    )
+    store, batch, stage = _staged(spark, t, "kpi_history", store_root)
+    report = stage("kpi_history", history.kpi_timeline(
+        merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
+    store.commit(1, ["classified_stories", "classified_subtasks", "kpi_history"], watermark=1)
+    return report
 
 
 def burndown_backfill(
     spark: SparkSession, base_dir: str, store_root: str | None = None
 ) -> DataFrame:
-    """The recorded burndown the daily loads leave: initialize and snapshot after every load."""
+    """The recorded burndown the daily loads leave: initialize and snapshot after every load.
+
+    The KPI timeline (one row per load) is written first and read back, so the burndown fold
+    starts from files rather than recomputing the merge for each of its uses.
+    """
     t = Tables(spark, base_dir)
-    batch = LoadBatch(t, t.loads(), t.sprints())
-    timeline = history.kpi_timeline(
-        merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()
-    )
+    store, batch, stage = _staged(spark, t, "burndown_backfill", store_root)
+    timeline = stage("kpi_history", history.kpi_timeline(
+        merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
     table, clashes = history.burndown_backfill(
         t.burndown(), calendar.working_days(t.sprints(), t.holidays()), timeline
     )
-    root = store_root or new_run_folder(spark, "burndown_backfill")
-    out = write_version(spark, root, {"burndown": table, "rejected_points": clashes})
-    return out["burndown"]
+    written = stage("burndown", table)
+    stage("rejected_points", clashes)
+    store.commit(1, ["classified_stories", "classified_subtasks", "kpi_history", "burndown",
+                     "rejected_points"], watermark=1)
+    return written
 
 
 def run_daily_load(
@@ -213,24 +245,32 @@ def run_daily_load(
     if store.is_committed(last):
         return {name: store.read(name, last) for name in tables}
     sprints = t.sprints()
-    batch = LoadBatch(t, pending, sprints).persist()
-    next_subtasks = merge.upsert_subtasks(subtasks, batch.subtasks)
-    next_stories = merge.upsert_stories(stories, batch.stories, job_time or _now())
-    timeline = history.kpi_timeline(subtasks, batch.subtasks, batch.subtask_loads())
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return store.stage(last, name, df)
+
+    batch = LoadBatch(t, pending, sprints, stage)
+    written = {
+        "subtasks": stage("subtasks", merge.upsert_subtasks(subtasks, batch.subtasks)),
+        "stories": stage(
+            "stories", merge.upsert_stories(stories, batch.stories, job_time or _now())
+        ),
+    }
+    stage("rejected_rows", batch.rejected())
+    stage("load_summary", batch.summary(stories, subtasks))
+    timeline = stage(
+        "kpi_history", history.kpi_timeline(subtasks, batch.subtasks, batch.subtask_loads())
+    )
     next_points, clashes = history.burndown_backfill(
         points, calendar.working_days(sprints, t.holidays()), timeline
     )
-    store.publish(last, {
-        "subtasks": next_subtasks,
-        "stories": next_stories,
-        "burndown": next_points,
-        "rejected_rows": batch.rejected(sprints),
-        "rejected_points": clashes,
-        "load_summary": batch.summary(stories, subtasks),
-        "kpi_history": timeline,
-    }, watermark=last)
-    batch.unpersist()
-    return {name: store.read(name, last) for name in tables}
+    written["burndown"] = stage("burndown", next_points)
+    stage("rejected_points", clashes)
+    store.commit(last, [
+        "classified_stories", "classified_subtasks", "subtasks", "stories", "burndown",
+        "rejected_rows", "rejected_points", "load_summary", "kpi_history",
+    ], watermark=last)
+    return written
 
 
 def daily_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:

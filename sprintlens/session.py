@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all date arithmetic, adaptive execution for runtime
-# re-planning (partition coalescing, skewed-partition splitting, broadcast conversion).
+# re-planning (partition coalescing, skewed-partition splitting, broadcast conversion), and a
+# generated-method limit the JVM can still compile (HotSpot leaves methods above 8000 bytes of
+# bytecode interpreted, which makes the wide export-parsing stages several times slower).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens import schemas as S
-from sprintlens.functions.frames import spread
 
 
 class Tables:
@@ -49,16 +48,14 @@ class Tables:
         )
 
     def story_export(self) -> DataFrame:
-        """Raw story export rows, spread over the cores for parsing when the scan is small."""
-        return spread(self.read(S.STORY_EXPORT).select(
+        return self.read(S.STORY_EXPORT).select(
             "load_id", "row_no", *S.export_columns(S.STORY_KIND)
-        ))
+        )
 
     def subtask_export(self) -> DataFrame:
-        """Raw subtask export rows, spread over the cores for parsing when the scan is small."""
-        return spread(self.read(S.SUBTASK_EXPORT).select(
+        return self.read(S.SUBTASK_EXPORT).select(
             "load_id", "row_no", *S.export_columns(S.SUBTASK_KIND)
-        ))
+        )
 
     def flag_changes(self) -> DataFrame:
         return self.read(S.FLAG_CHANGES).select(

@@ -60,6 +60,23 @@ class VersionedStore:
             version = latest["version"]
         return self.spark.read.parquet(self._path(table, version))
 
+    def stage(self, version: int, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of a not yet committed version and return it read back.
+
+        Later tables of the version can be derived from the read-back copy, which cuts their
+        lineage at files in shared storage instead of recomputing it.
+        """
+        df.write.mode("overwrite").parquet(self._path(name, version))
+        return self.spark.read.parquet(self._path(name, version))
+
+    def commit(self, version: int, tables: list[str], watermark: int) -> None:
+        """Make `version` visible; call after every table of it has been staged."""
+        record = self.spark.createDataFrame(
+            [(version, watermark, ",".join(sorted(tables)), dt.datetime.now(dt.timezone.utc))],
+            COMMIT_SCHEMA,
+        )
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/v{version:019d}")
+
     def publish(self, version: int, tables: dict[str, DataFrame], watermark: int) -> bool:
         """Write every table of `version`, then its commit record.
 
@@ -68,12 +85,8 @@ class VersionedStore:
         if self.is_committed(version):
             return False
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self._path(name, version))
-        record = self.spark.createDataFrame(
-            [(version, watermark, ",".join(sorted(tables)), dt.datetime.now(dt.timezone.utc))],
-            COMMIT_SCHEMA,
-        )
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/v{version:019d}")
+            self.stage(version, name, df)
+        self.commit(version, list(tables), watermark)
         return True
 
 
@@ -82,10 +95,3 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     store = VersionedStore(spark, root)
     store.publish(version, tables, watermark=version)
     return {name: store.read(name, version) for name in tables}
-
-
-def add_columns_if_missing(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    for name, ddl_type in columns.items():
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(ddl_type))
-    return df
