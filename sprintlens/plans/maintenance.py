@@ -231,8 +231,8 @@ j AS (
          CASE WHEN v.entered = '' THEN NULL
               WHEN v.val IS NULL THEN 'unreadable'
               WHEN v.val < 0 THEN 'negative'
-              WHEN v.val <> floor(v.val) THEN 'not_whole'
-              WHEN v.val > 2147483647 THEN 'too_large' END AS problem
+              WHEN v.val > 2147483647 THEN 'too_large'
+              WHEN v.val <> floor(v.val) THEN 'not_whole' END AS problem
   FROM v LEFT JOIN working_days w ON w.sprint_id = v.sprint_id AND w.day_index = v.day_index
 ),
 ok AS (
