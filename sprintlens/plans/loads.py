@@ -55,8 +55,9 @@ class LoadBatch:
     """The accepted and rejected rows of a set of manifest rows, against a sprint table.
 
     Without `stage`, the rows are lazy views over the exports. A job that derives several tables
-    from them passes `stage(name, df) -> df`, which writes the classified rows once (parsed in
-    parallel over all cores) and hands back the written copy, from which every later table reads.
+    from them passes `stage(name, df) -> df`, which writes a kind's classified rows once (parsed in
+    parallel over all cores) when the job first needs them and hands back the written copy, from
+    which every later table reads.
     """
 
     def __init__(
@@ -71,21 +72,52 @@ class LoadBatch:
         ids = manifest.select("load_id")
         self.story_rows = tables.story_export().join(ids, "load_id", "left_semi")
         self.subtask_rows = tables.subtask_export().join(ids, "load_id", "left_semi")
-        known_ids = self.known.select("load_id")
-        if stage is None:
-            self.stories_classified = ingest.classify_story_rows(self.story_rows, manifest)
-            self.subtasks_classified = ingest.classify_subtask_rows(self.subtask_rows, manifest)
-            self.stories = ingest.normalize_story_export(self.story_rows, manifest).join(
-                known_ids, "load_id", "left_semi")
-            self.subtasks = ingest.normalize_subtask_export(self.subtask_rows, manifest).join(
-                known_ids, "load_id", "left_semi")
-        else:
-            self.stories_classified = stage("classified_stories", ingest.classify_story_rows(
-                spread(self.story_rows), manifest))
-            self.subtasks_classified = stage("classified_subtasks", ingest.classify_subtask_rows(
-                spread(self.subtask_rows), manifest))
-            self.stories = self._accepted(self.stories_classified, ingest.STORY_ROW_COLUMNS)
-            self.subtasks = self._accepted(self.subtasks_classified, ingest.SUBTASK_ROW_COLUMNS)
+        self._stage = stage
+        self._classified: dict[str, DataFrame] = {}
+
+    def _classify(self, kind: str) -> DataFrame:
+        if kind not in self._classified:
+            if kind == S.STORY_KIND:
+                rows, classify = self.story_rows, ingest.classify_story_rows
+            else:
+                rows, classify = self.subtask_rows, ingest.classify_subtask_rows
+            if self._stage is None:
+                self._classified[kind] = classify(rows, self.manifest)
+            else:
+                self._classified[kind] = self._stage(
+                    f"classified_{'stories' if kind == S.STORY_KIND else 'subtasks'}",
+                    classify(spread(rows), self.manifest),
+                )
+        return self._classified[kind]
+
+    @property
+    def stories_classified(self) -> DataFrame:
+        return self._classify(S.STORY_KIND)
+
+    @property
+    def subtasks_classified(self) -> DataFrame:
+        return self._classify(S.SUBTASK_KIND)
+
+    @property
+    def stories(self) -> DataFrame:
+        """Accepted story rows of known loads."""
+        if self._stage is None:
+            return ingest.normalize_story_export(self.story_rows, self.manifest).join(
+                self.known.select("load_id"), "load_id", "left_semi")
+        return self._accepted(self.stories_classified, ingest.STORY_ROW_COLUMNS)
+
+    @property
+    def subtasks(self) -> DataFrame:
+        """Accepted subtask rows of known loads."""
+        if self._stage is None:
+            return ingest.normalize_subtask_export(self.subtask_rows, self.manifest).join(
+                self.known.select("load_id"), "load_id", "left_semi")
+        return self._accepted(self.subtasks_classified, ingest.SUBTASK_ROW_COLUMNS)
+
+    def staged(self) -> list[str]:
+        """Names of the classified tables written so far."""
+        return [f"classified_{'stories' if k == S.STORY_KIND else 'subtasks'}"
+                for k in self._classified] if self._stage else []
 
     def _accepted(self, classified: DataFrame, columns: list[str]) -> DataFrame:
         return (
@@ -133,7 +165,7 @@ def upsert_stories(
     t = Tables(spark, base_dir)
     store, batch, stage = _staged(spark, t, "upsert_stories", store_root)
     table = stage("stories", merge.upsert_stories(t.stories(), batch.stories, job_time or _now()))
-    store.commit(1, ["classified_stories", "classified_subtasks", "stories"], watermark=1)
+    store.commit(1, batch.staged() + ["stories"], watermark=1)
     return table
 
 
@@ -143,7 +175,7 @@ def upsert_subtasks(spark: SparkSession, base_dir: str, store_root: str | None =
     store, batch, stage = _staged(spark, t, "upsert_subtasks", store_root)
     table = stage("subtasks", merge.upsert_subtasks(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks))
-    store.commit(1, ["classified_stories", "classified_subtasks", "subtasks"], watermark=1)
+    store.commit(1, batch.staged() + ["subtasks"], watermark=1)
     return table
 
 
@@ -159,8 +191,7 @@ def rebuild_store_from_exports(
     stage("stories", merge.upsert_stories(
         merge.empty_like(spark, merge.STORY_DDL), batch.stories, job_time or _now()))
     stage("rejected_rows", batch.rejected())
-    store.commit(1, ["classified_stories", "classified_subtasks", "subtasks", "stories",
-                     "rejected_rows"], watermark=1)
+    store.commit(1, batch.staged() + ["subtasks", "stories", "rejected_rows"], watermark=1)
     return subtasks
 
 
@@ -169,7 +200,7 @@ def load_summary(spark: SparkSession, base_dir: str, store_root: str | None = No
     t = Tables(spark, base_dir)
     store, batch, stage = _staged(spark, t, "load_summary", store_root)
     report = stage("load_summary", batch.summary(t.stories(), t.subtasks()))
-    store.commit(1, ["classified_stories", "classified_subtasks", "load_summary"], watermark=1)
+    store.commit(1, batch.staged() + ["load_summary"], watermark=1)
     return report
 
 
@@ -179,7 +210,7 @@ def kpi_history(spark: SparkSession, base_dir: str, store_root: str | None = Non
     store, batch, stage = _staged(spark, t, "kpi_history", store_root)
     report = stage("kpi_history", history.kpi_timeline(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
-    store.commit(1, ["classified_stories", "classified_subtasks", "kpi_history"], watermark=1)
+    store.commit(1, batch.staged() + ["kpi_history"], watermark=1)
     return report
 
 
@@ -200,8 +231,7 @@ def burndown_backfill(
     )
     written = stage("burndown", table)
     stage("rejected_points", clashes)
-    store.commit(1, ["classified_stories", "classified_subtasks", "kpi_history", "burndown",
-                     "rejected_points"], watermark=1)
+    store.commit(1, batch.staged() + ["kpi_history", "burndown", "rejected_points"], watermark=1)
     return written
 
 
@@ -266,9 +296,9 @@ def run_daily_load(
     )
     written["burndown"] = stage("burndown", next_points)
     stage("rejected_points", clashes)
-    store.commit(last, [
-        "classified_stories", "classified_subtasks", "subtasks", "stories", "burndown",
-        "rejected_rows", "rejected_points", "load_summary", "kpi_history",
+    store.commit(last, batch.staged() + [
+        "subtasks", "stories", "burndown", "rejected_rows", "rejected_points", "load_summary",
+        "kpi_history",
     ], watermark=last)
     return written
 

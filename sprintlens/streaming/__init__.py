@@ -1 +1 @@
-"""Structured Streaming drivers for the daily load."""
+"""Structured Streaming jobs for the daily load."""

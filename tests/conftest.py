@@ -14,7 +14,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from sprintlens.session import build_session  # noqa: E402
+from sprintlens.session import build_session
 
 # Table names the SQL statements refer to.
 TABLE_NAMES = [

@@ -64,7 +64,7 @@ def scenario(seed: int):
     return calendars, store, loads, rows, points
 
 
-def reference_fold(calendars, store, loads, rows, points):
+def row_by_row_fold(calendars, store, loads, rows, points):
     store = {k: dict(v) for k, v in store.items()}
     points = dict(points)
     timeline = {}
@@ -116,7 +116,7 @@ def frames(spark, calendars, store, loads, rows, points):
 @pytest.mark.parametrize("seed", [1, 2, 3, 4])
 def test_batch_replay_equals_row_by_row_fold(spark, seed):
     calendars, store, loads, rows, points = scenario(seed)
-    want_store, want_timeline, want_points = reference_fold(calendars, store, loads, rows, points)
+    want_store, want_timeline, want_points = row_by_row_fold(calendars, store, loads, rows, points)
     store_df, rows_df, loads_df, cal_df, points_df = frames(spark, calendars, store, loads, rows, points)
 
     merged = {(r.story_task_id, r.name): r for r in merge.upsert_subtasks(store_df, rows_df).collect()}

@@ -1,7 +1,8 @@
 """Reports over a small hand-built store whose results are worked out by hand.
 
 Five sprints cover a weekend and a holiday (S1), a rounding tie and carried-over work (S2), no
-work at all (S3), no working day (S4) and a reversed range (S5).
+work at all (S3), no working day (S4) and a reversed range (S5). Sprints, people and tasks are
+made up for the test.
 """
 
 from __future__ import annotations

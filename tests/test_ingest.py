@@ -83,6 +83,7 @@ def _subtask_export(spark, rows):
 
 
 def test_subtask_rows_aliases_defaults_and_reasons(spark):
+    # Export rows made up for the test, several deliberately broken.
     loads = _loads(spark, [(1, "subtareas", "S1", "a.csv"), (2, "subtareas", "S9", "b.csv")])
     rows = _subtask_export(spark, [
         # the first alias is empty, so the second one supplies the value; white space is kept
