@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlens.functions.columns import counts_as_done, ideal_hours, is_done, pct_done, utc_date
@@ -106,6 +106,23 @@ def burndown(ideal: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def burndown_variance(chart: DataFrame) -> DataFrame:
+    """Recorded minus ideal hours on every working day with a recorded point.
+
+    A positive variance means more work is left than the ideal line allows (behind schedule).
+    `latest` marks each sprint's last recorded day, the current standing of the sprint; the
+    window holds one sprint's recorded days only.
+    """
+    recorded = chart.where(F.col("actual_hours").isNotNull()).select(
+        "sprint_id", "day_index", "work_date", "ideal_hours", "actual_hours",
+        (F.col("actual_hours") - F.col("ideal_hours")).alias("variance"),
+    )
+    last = Window.partitionBy("sprint_id")
+    return recorded.withColumn(
+        "latest", F.col("day_index") == F.max("day_index").over(last)
+    )
+
+
 def burndown_summary(sprints: DataFrame, ideal: DataFrame) -> DataFrame:
     """(sprint_id, start_date, end_date, day0_hours); 0 without working days."""
     day0 = ideal.where(F.col("day_index") == 0).select(

@@ -59,6 +59,11 @@ def burndown(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.burndown(ideal_burndown(spark, base_dir), t.burndown())
 
 
+def burndown_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each sprint's recorded hours are above (behind) or below its ideal line."""
+    return metrics.burndown_variance(burndown(spark, base_dir))
+
+
 def burndown_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sprint bounds and the ideal hours of day 0."""
     t = Tables(spark, base_dir)
@@ -279,6 +284,17 @@ FROM ideal i
 LEFT JOIN (SELECT DISTINCT sprint_id, day_index, hours FROM burndown_points) p
   ON p.sprint_id = i.sprint_id AND p.day_index = i.day_index"""
 
+BURNDOWN_VARIANCE_SQL = "WITH " + IDEAL_CTE + """,
+recorded AS (
+  SELECT i.sprint_id, i.day_index, i.work_date, i.ideal_hours, p.hours AS actual_hours,
+         p.hours - i.ideal_hours AS variance
+  FROM ideal i
+  JOIN (SELECT DISTINCT sprint_id, day_index, hours FROM burndown_points) p
+    ON p.sprint_id = i.sprint_id AND p.day_index = i.day_index
+  WHERE p.hours IS NOT NULL
+)
+SELECT *, day_index = max(day_index) OVER (PARTITION BY sprint_id) AS latest FROM recorded"""
+
 BURNDOWN_SUMMARY_SQL = "WITH " + IDEAL_CTE + """
 SELECT s.sprint_id, s.start_date, s.end_date, CAST(coalesce(i.ideal_hours, 0) AS INTEGER) AS day0_hours
 FROM sprint_plan s LEFT JOIN ideal i ON i.sprint_id = s.sprint_id AND i.day_index = 0"""

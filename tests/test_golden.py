@@ -134,6 +134,20 @@ def test_burndown_summary(spark, golden):
     assert {s: r.day0_hours for s, r in got.items()} == {"S1": 90, "S2": 7, "S3": 0, "S4": 0, "S5": 0}
 
 
+def test_burndown_variance(spark, golden, tmp_path):
+    from conftest import write_tables as write
+    import shutil
+    folder = tmp_path / "with_points"
+    shutil.copytree(golden, folder)
+    write(spark, folder, {"burndown_points": (
+        [("S1", 0, D(2025, 11, 10), 90), ("S1", 5, D(2025, 11, 18), 61), ("S1", 6, D(2025, 11, 19), None),
+         ("S2", 1, D(2025, 11, 25), 3), ("S9", 0, D(2025, 11, 10), 5)], BURNDOWN_DDL)})
+    rows = {(r.sprint_id, r.day_index): (r.ideal_hours, r.actual_hours, r.variance, r.latest)
+            for r in reports.burndown_variance(spark, str(folder)).collect()}
+    assert rows == {("S1", 0): (90, 90, 0, False), ("S1", 5): (40, 61, 21, True),
+                    ("S2", 1): (6, 3, -3, True)}
+
+
 def test_done_hours_by_day(spark, golden):
     rows = reports.done_hours_by_day(spark, golden).collect()
     s1 = {(r.bucket_date.day if r.bucket_date else None): r.done_hours
