@@ -30,6 +30,28 @@ FLAG_CHANGES = "flag_changes"
 ACTUAL_EDITS = "actual_edits"
 SPRINT_REQUESTS = "sprint_requests"
 
+# Declared layout of every table, so reads need no schema inference and types are pinned.
+TABLE_DDL = {
+    SPRINTS: "sprint_id string, name string, start_date date, end_date date, "
+             "created_at timestamp, created_by string",
+    HOLIDAYS: "holiday_date date, description string",
+    STORIES: "story_id string, sprint_id string, task_id string, project string, name string, "
+             "updated_at timestamp",
+    SUBTASKS: "subtask_id string, sprint_id string, story_task_id string, name string, "
+              "owner string, hours int, status string, created_at timestamp, "
+              "completed_at timestamp, done_manual boolean, hidden boolean",
+    BURNDOWN: "sprint_id string, day_index int, work_date date, hours int",
+    OWNER_HOURS: "owner string, hours_per_day int",
+    LOADS: "load_id bigint, kind string, sprint_id string, file_name string, "
+           "uploaded_at timestamp, as_of date",
+    FLAG_CHANGES: "change_id bigint, subtask_id string, flag string, value boolean, "
+                  "changed_at timestamp",
+    ACTUAL_EDITS: "edit_id bigint, sprint_id string, day_index int, entered string, "
+                  "edited_at timestamp",
+    SPRINT_REQUESTS: "request_id bigint, name string, start_date date, end_date date, "
+                     "requested_at timestamp, requested_by string",
+}
+
 SPRINT_COLUMNS = ["sprint_id", "name", "start_date", "end_date", "created_at", "created_by"]
 STORY_COLUMNS = ["story_id", "sprint_id", "task_id", "project", "name", "updated_at"]
 SUBTASK_COLUMNS = [
@@ -114,6 +136,10 @@ SUBTASK_FIELDS = (
 )
 
 
+def export_ddl(kind: str) -> str:
+    return "load_id bigint, row_no int, " + ", ".join(f"{c} string" for c in export_columns(kind))
+
+
 def export_fields(kind: str) -> tuple[ExportField, ...]:
     return STORY_FIELDS if kind == STORY_KIND else SUBTASK_FIELDS
 

@@ -22,7 +22,14 @@ class Tables:
         return f"{self.base_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A table with its declared schema (no inference pass over the files)."""
+        ddl = S.TABLE_DDL.get(name)
+        if ddl is None and name == S.STORY_EXPORT:
+            ddl = S.export_ddl(S.STORY_KIND)
+        elif ddl is None and name == S.SUBTASK_EXPORT:
+            ddl = S.export_ddl(S.SUBTASK_KIND)
+        reader = self.spark.read if ddl is None else self.spark.read.schema(ddl)
+        return reader.parquet(self.path(name))
 
     def sprints(self) -> DataFrame:
         return self.read(S.SPRINTS).select(*S.SPRINT_COLUMNS)

@@ -67,7 +67,7 @@ class VersionedStore:
         lineage at files in shared storage instead of recomputing it.
         """
         df.write.mode("overwrite").parquet(self._path(name, version))
-        return self.spark.read.parquet(self._path(name, version))
+        return self.spark.read.schema(df.schema).parquet(self._path(name, version))
 
     def commit(self, version: int, tables: list[str], watermark: int) -> None:
         """Make `version` visible; call after every table of it has been staged."""
@@ -93,5 +93,8 @@ class VersionedStore:
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], version: int = 1):
     """Publish `tables` as `version` of the store at `root` and return them read back."""
     store = VersionedStore(spark, root)
-    store.publish(version, tables, watermark=version)
-    return {name: store.read(name, version) for name in tables}
+    if store.is_committed(version):
+        return {name: store.read(name, version) for name in tables}
+    written = {name: store.stage(version, name, df) for name, df in tables.items()}
+    store.commit(version, list(tables), watermark=version)
+    return written
