@@ -152,16 +152,23 @@ def validate_store(tables: dict[str, DataFrame]) -> DataFrame:
         ("holiday_calendar", ["holiday_date"], None),
     ]
     found = []
-    for table, columns in not_null.items():
+    # Row rules: one pass per table; every failed (rule, column) of a row becomes one record.
+    for table in ("sprint_plan", "story_rows", "subtask_rows", "burndown_points", "owner_hours"):
         df = tables[table]
-        first = _text(F.col(df.columns[0]))
-        for c in columns:
-            found.append(_violations(table, "not_null", [c], first, df.where(F.col(c).isNull())))
-    for table, columns in non_negative.items():
-        df = tables[table]
-        first = _text(F.col(df.columns[0]))
-        for c in columns:
-            found.append(_violations(table, "non_negative", [c], first, df.where(F.col(c) < 0)))
+        checks = [("not_null", c, F.col(c).isNull()) for c in not_null.get(table, [])]
+        checks += [("non_negative", c, F.col(c) < 0) for c in non_negative.get(table, [])]
+        failures = F.filter(
+            F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("columns")))
+                      for rule, c, cond in checks]),
+            lambda x: x.isNotNull(),
+        )
+        found.append(
+            df.select(_text(F.col(df.columns[0])).alias("key"), F.explode(failures).alias("f"))
+            .groupBy("f.rule", "f.columns", "key")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(table).alias("table_name"), "rule", "columns", "key",
+                    F.col("n").cast("long").alias("n"))
+        )
     for table, columns, among in unique:
         found.append(_unique(table, tables[table], columns, among))
     sprint_ids = tables["sprint_plan"].select("sprint_id").where(F.col("sprint_id").isNotNull())
