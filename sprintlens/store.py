@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = "version long, watermark long, tables string, committed_at timestamp"
