@@ -55,3 +55,30 @@ def test_upsert_stories_keeps_sprint_and_id(spark):
     assert (got["T3"].sprint_id, got["T3"].name) == ("S3", "Alertas 2")
     assert got["T3"].story_id == merge.upsert_stories(store, rows, JOB).where(
         "task_id = 'T3'").first().story_id
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_holiday_calendar_rerun_changes_nothing(spark, data_root):
+    from sprintlens.sources.tables import Tables
+    listed = Tables(spark, f"{data_root}/odd").holidays()
+    calendar = admin.add_holidays(listed.limit(0), listed)
+    assert calendar.count() == listed.select("holiday_date").distinct().count()
+    assert _same(admin.add_holidays(calendar, listed), calendar)
+
+
+def test_init_actuals_twice_changes_nothing(spark, data_root, tmp_path):
+    from sprintlens.operators import actuals, calendar, metrics
+    from sprintlens.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/sf0.01")
+    kpis = metrics.sprint_kpis(t.sprints(), t.subtasks())
+    days = calendar.working_days(t.sprints(), t.holidays())
+    actuals.init_actuals(t.burndown(), kpis, days).write.parquet(str(tmp_path / "once"))
+    once = spark.read.parquet(str(tmp_path / "once"))
+    twice = actuals.init_actuals(once, kpis, days)
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+    assert rows(once) == rows(twice)
+    assert once.count() > actuals.distinct_points(t.burndown()).count()
