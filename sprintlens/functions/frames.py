@@ -36,9 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int"
+) -> DataFrame:
     """Add `name` = 1, 2, ... following `order`, without moving all rows into one task.
 
+    `kind` is the type of the numbers; more than two thousand million rows need "long".
+
     Rows are range-partitioned and sorted by `order`; the checkpoint pins each row's partition
     and place. The offset of a partition is the sum of the row counts of the partitions before
     it, a table with one row per partition.
@@ -60,7 +64,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     )
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast(kind))
         .drop("_part", "_row", "_first", "_offset")
     )
 
