@@ -127,12 +127,18 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, key: str = "doc_id") ->
     shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value.__getitem__
+        table = pa.array(shared.value, pa.large_binary())
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
-                texts = [b"".join(map(known, x or ())) for x in part.column(1).to_pylist()]
-                columns = [part.column(0), part.column(1), pa.array(texts, pa.binary())]
+                # The bytes of all tokens, one after another, and where each text begins.
+                tokens = table.take(part.column(1).flatten())
+                ends = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1]
+                sizes = np.concatenate([[0], np.cumsum(part.column(1).value_lengths().to_numpy())])
+                texts = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(ends[sizes]), tokens.buffers()[2]]
+                )
+                columns = [part.column(0), part.column(1), texts.cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [key, "ids", "decoded"])
 
     types = f"{key} {dict(encoded.dtypes)[key]}, ids array<int>, decoded binary"

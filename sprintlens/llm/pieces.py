@@ -10,10 +10,12 @@ from __future__ import annotations
 import re
 from array import array
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per worker (some 200 MB) and the longest one worth keeping.
-MOST_WORDS = 1_000_000
+# Words in one generation of the memory (a worker keeps two, some 200 MB together) and the longest
+# one worth keeping.
+MOST_WORDS = 500_000
 LONGEST_WORD = 48
 
 # White space and separators other than blank and line feed, on which regex engines disagree.
@@ -36,11 +38,37 @@ class PieceEncoder:
         self._tokenizer = tokenizer
         self._keeps_space = keeps_space
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        # Tokens that begin (with the blank) or end a word of letters.
+        vocabulary = tokenizer.get_vocab()
+        self._marks = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        for token, number in vocabulary.items():
+            self._marks[number] = token.startswith("\u0120") if keeps_space else token.endswith("</w>")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of distinct words; those of letters only are encoded as one text and then told apart."""
+        blank = " " if self._keeps_space else ""
+        plain = [x for x in words if x.isalpha()]
+        others = [x for x in words if not x.isalpha()]
+        if plain:
+            found = self._tokenizer.encode_batch_fast([blank + " ".join(plain)], add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
+            marks = np.flatnonzero(self._marks[ids])
+            if len(marks) == len(plain):
+                cuts = (4 * (marks if self._keeps_space else marks + 1)).tolist()
+                raw = ids.tobytes()
+                starts, ends = (cuts, [*cuts[1:], len(raw)]) if self._keeps_space else ([0, *cuts], cuts)
+                out = {x: raw[a:b] for x, a, b in zip(plain, starts, ends)}
+            else:
+                out, others = {}, words
+        else:
+            out = {}
+        return out | dict(zip(others, self._encode([blank + x for x in others])))
+
     def _cut(self, text: str) -> tuple[str, list[str]]:
         """What is encoded as it is, and the words after it, each with a blank before it."""
         if _OTHER_SPACE.search(text):
@@ -54,27 +82,28 @@ class PieceEncoder:
 
     def _learn(self, missing: set[str]) -> None:
         """Encode new words, those that differ only by case or closing signs once."""
-        blank = " " if self._keeps_space else ""
+        known, older = self._words, self._older
         parts: dict[str, tuple[str, str]] = {}
         for word in missing:
+            if (ids := older.get(word)) is not None:
+                known[word] = ids
+                continue
             letters = word.rstrip(_SIGNS)
             if letters.isalpha() and "Σ" not in letters:
-                parts[word] = (letters if blank else letters.lower()), word[len(letters) :]
+                parts[word] = (letters if self._keeps_space else letters.lower()), word[len(letters) :]
             else:
                 parts[word] = word, ""
-        new = list({x for x, _ in parts.values()}.difference(self._words))
+        new = list({x for x, _ in parts.values()}.difference(known))
         signs = list({x for _, x in parts.values()})
-        ids = dict(zip(new, self._encode([blank + x for x in new])))
+        known.update(self._encode_words(new))
         closing = dict(zip(signs, self._encode(signs)))
-        known = self._words
-        known.update(ids)
         for word, (letters, end) in parts.items():
             known[word] = known[letters] + closing[end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self._words) > MOST_WORDS:
+            self._older, self._words = self._words, {}
         known = self._words
-        if len(known) > MOST_WORDS:
-            known.clear()
         cut = [self._cut(x) for x in texts]
         found = [[*map(known.get, words)] for _, words in cut]
         gaps = [[i for i, x in enumerate(ids) if x is None] if None in ids else () for ids in found]
