@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -34,7 +35,8 @@ class PieceEncoder:
     those that drop white space and fold case.
     """
 
-    def __init__(self, tokenizer: Tokenizer, keeps_space: bool):
+    def __init__(self, tokenizer: Tokenizer, keeps_space: bool, most_words: int = MOST_WORDS):
+        self._most_words = most_words
         self._tokenizer = tokenizer
         self._keeps_space = keeps_space
         self._words: dict[str, bytes] = {}
@@ -71,11 +73,11 @@ class PieceEncoder:
 
     def _cut(self, text: str) -> tuple[str, list[str]]:
         """What is encoded as it is, and the words after it, each with a blank before it."""
-        if _OTHER_SPACE.search(text):
-            return text, []
         if not self._keeps_space:
-            return "", text.split()
-        if "  " in text or "\n " in text:
+            # Only split() takes these four for white space.
+            odd = "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text
+            return (text, []) if odd else ("", text.split())
+        if "  " in text or "\n " in text or _OTHER_SPACE.search(text):
             return text, []
         first, *words = text.split(" ")
         return first, words
@@ -89,8 +91,11 @@ class PieceEncoder:
                 known[word] = ids
                 continue
             letters = word.rstrip(_SIGNS)
-            if letters.isalpha() and "Σ" not in letters:
-                parts[word] = (letters if self._keeps_space else letters.lower()), word[len(letters) :]
+            folded = letters if self._keeps_space else letters.lower()
+            # Folding must leave letters only, and as the tokenizer would: not for a final sigma or
+            # for letters that normalization takes apart.
+            if folded.isalpha() and "Σ" not in letters and is_normalized("NFC", letters):
+                parts[word] = folded, word[len(letters) :]
             else:
                 parts[word] = word, ""
         new = list({x for x, _ in parts.values()}.difference(known))
@@ -101,7 +106,7 @@ class PieceEncoder:
             known[word] = known[letters] + closing[end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._words) > MOST_WORDS:
+        if len(self._words) > self._most_words:
             self._older, self._words = self._words, {}
         known = self._words
         cut = [self._cut(x) for x in texts]
