@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from sprintlens.llm.pieces import PieceEncoder
+from sprintlens.llm.pieces import worker_encoder
 
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (
@@ -95,8 +95,8 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(shared.value)
-        encoder = PieceEncoder(own, keeps_space=True)
+        own = Tokenizer.from_str(shared.value) if offsets else None
+        encoder = worker_encoder(shared.value, True)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sprintlens.llm.pieces import PieceEncoder
+from sprintlens.llm.pieces import worker_encoder
 from sprintlens.session import new_run_folder
 
 SEQUENCE_TOKENS = 2048
@@ -28,8 +28,8 @@ NEARLY_FULL = 0.998
 # Underfull sequences packed by one task of a later round.
 ITEMS_PER_TASK = 100_000
 TEXTS_AT_ONCE = 256
-# Words in a generation of the encoder's memory; two take some 300 MB.
-KNOWN_WORDS = 800_000
+# Words in a generation of the encoder's memory; two take some 250 MB.
+KNOWN_WORDS = 500_000
 
 PIECES = "doc_id {}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -75,7 +75,7 @@ def pack_locally(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capaci
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = PieceEncoder(Tokenizer.from_str(shared.value), False, KNOWN_WORDS)
+        encoder = worker_encoder(shared.value, False, KNOWN_WORDS)
         end = np.array([end_id], "<u4").tobytes()
         keys: list[pa.Array] = []
         rows: list[tuple[int, int, int, int, int]] = []

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words in one generation of the memory (a worker keeps two, some 200 MB together) and the longest
+# Words in one generation of the memory (a worker keeps two, some 150 MB together) and the longest
 # one worth keeping.
-MOST_WORDS = 500_000
+MOST_WORDS = 300_000
 LONGEST_WORD = 48
 
 # White space and separators other than blank and line feed, on which regex engines disagree.
@@ -124,3 +125,9 @@ class PieceEncoder:
             if len(word) > LONGEST_WORD:
                 del known[word]
         return out
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(tokenizer: str, keeps_space: bool, most_words: int = MOST_WORDS) -> PieceEncoder:
+    """The encoder of this Python worker for a tokenizer given as JSON; later tasks go on with it."""
+    return PieceEncoder(Tokenizer.from_str(tokenizer), keeps_space, most_words)
