@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from sprintlens.session import new_run_folder
 
-# Vectors of a leaf page and pages below an inner one.
-PAGE, FAN_OUT = 128, 12
+# Vectors of a leaf page and pages below an inner one, at most.
+PAGE, FAN_OUT = 1024, 12
+# Up to here, sums of products of whole numbers are exact in double precision.
+EXACT = 2.0**53
 # Vectors of a node at most; it is split at random beyond that.
 NODE_ROWS = 100_000
 # Routing vectors at most; they are collected from a sample.
@@ -56,12 +58,13 @@ class MetricTree:
         page = {"centre": centre, "radius": far.max(), "square": self._squares[rows].max()}
         if len(rows) <= PAGE:
             return page | {"rows": rows, "far": far}
-        routes = self._floats[rows[np.linspace(0, len(rows) - 1, FAN_OUT).astype(int)]]
+        n = min(FAN_OUT, 2 * len(rows) // PAGE)
+        routes = self._floats[rows[np.linspace(0, len(rows) - 1, n).astype(int)]]
         near = (routes**2).sum(1) - 2 * self._floats[rows] @ routes.T
         part = near.argmin(1)
         if np.bincount(part).max() > 0.9 * len(rows):  # mostly copies: any even cut will do
-            part = np.arange(len(rows)) * FAN_OUT // len(rows)
-        below = [self._page(rows[part == k]) for k in range(FAN_OUT) if (part == k).any()]
+            part = np.arange(len(rows)) * n // len(rows)
+        below = [self._page(rows[part == k]) for k in range(n) if (part == k).any()]
         stacked = {k: np.array([x[k] for x in below]) for k in ("centre", "radius", "square")}
         return page | {
             "below": below,
@@ -79,6 +82,7 @@ class MetricTree:
         pushed = 0
         # What rounding can add to a bound of this size.
         slack = 1 + 1e-9 * (square + self.root["square"])
+        exact = square + self.root["square"] < EXACT
         while queue:
             bound, _, far, page = heapq.heappop(queue)
             if -bound < least:
@@ -88,7 +92,8 @@ class MetricTree:
                 limit = (square + self._squares[rows] - (far - page["far"]) ** 2) / 2 + slack
                 rows = rows[(limit >= least) & (self.ids[rows] != own)]
                 ids = np.concatenate([ids, self.ids[rows]])
-                scores = np.concatenate([scores, self.points[rows] @ query])
+                new = (self._floats[rows] @ q).astype(np.int64) if exact else self.points[rows] @ query
+                scores = np.concatenate([scores, new])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
                 if len(ids) == k:
@@ -96,10 +101,10 @@ class MetricTree:
                 continue
             gap = np.maximum(np.abs(far - page["far"]) - page["radii"], 0)
             open_ones = np.flatnonzero((square + page["squares"] - gap**2) / 2 + slack >= least)
-            exact = np.sqrt(((page["centres"][open_ones] - q) ** 2).sum(1))
-            gap = np.maximum(exact - page["radii"][open_ones], 0)
+            distances = np.sqrt(((page["centres"][open_ones] - q) ** 2).sum(1))
+            gap = np.maximum(distances - page["radii"][open_ones], 0)
             limits = (square + page["squares"][open_ones] - gap**2) / 2 + slack
-            for i, limit, distance in zip(open_ones.tolist(), limits.tolist(), exact.tolist()):
+            for i, limit, distance in zip(open_ones.tolist(), limits.tolist(), distances.tolist()):
                 if limit >= least:
                     pushed += 1
                     heapq.heappush(queue, (-limit, pushed, distance, page["below"][i]))
