@@ -32,9 +32,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = remove_repeated_passages(docs, layout=True).where("n_removed < n_words").select("doc_id", "text")
-    rest = docs.select("doc_id", "lang", "source").join(left, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    left = remove_repeated_passages(docs, layout=True, keep=("lang", "source"))
+    return left.where("n_removed < n_words").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,7 +71,10 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def windows_at(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """passage and doc_id: hashes of the windows that hold an anchor listed in `found`."""
+    """passage and doc_id: hashes of the windows that hold an anchor listed in `found`.
+
+    documents: doc_id, text, found; what follows is not read.
+    """
     length = window - PERIOD + 1
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,15 +98,20 @@ def windows_at(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                     ids.append(keys[row])
                 yield _batch(["passage", "doc_id"], ids, found)
 
-    return documents.select("doc_id", "text", "found").mapInArrow(extend, "passage long, doc_id long")
+    return documents.mapInArrow(extend, "passage long, doc_id long")
 
 
 def without_passages(documents: DataFrame, window: int = WINDOW, layout: bool = False) -> DataFrame:
     """doc_id, text, n_words, n_removed: `text` without the words of windows listed in `repeated`.
 
-    The other words are joined by one blank; with `layout`, the white space around them stays.
+    documents: doc_id, text, repeated and columns to keep. The other words are joined by one blank;
+    with `layout`, the white space around them stays.
     """
 
+    types = "doc_id long, text string, n_words long, n_removed long"
+    types += "".join(f", `{name}` {kind}" for name, kind in documents.dtypes[3:])
+    names = ["doc_id", "text", "n_words", "n_removed", *documents.columns[3:]]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, starts = _lists(batch.column(2))
@@ -147,15 +155,14 @@ def without_passages(documents: DataFrame, window: int = WINDOW, layout: bool =
                     len(counts), pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[chosen])
                 )
                 columns = [batch.column(0)[rows], texts.cast(pa.string()), pa.array(counts), pa.array(removed)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
+                columns += [x[rows] for x in batch.columns[3:]]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return documents.select("doc_id", "text", "repeated").mapInArrow(
-        cut, "doc_id long, text string, n_words long, n_removed long"
-    )
+    return documents.mapInArrow(cut, types)
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = WINDOW, layout: bool = False
+    documents: DataFrame, window: int = WINDOW, layout: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Remove every word covered by `window` words that also stand in a document with a smaller id.
 
@@ -164,17 +171,18 @@ def remove_repeated_passages(
     on the texts as given.
 
     A null text counts as empty. A row with a null doc_id keeps its text and removes none elsewhere.
-    Rows that repeat an id do not count as earlier for each other. Other columns are left out.
+    Rows that repeat an id do not count as earlier for each other. Of the other columns, those in
+    `keep` follow the result.
     """
-    # Both joins below take the texts from one and the same shuffle.
-    texts = documents.select(documents["doc_id"].cast("long").alias("doc_id"), documents["text"].alias("text"))
+    # Both joins below take the same columns, and so the texts from one and the same shuffle.
+    texts = documents.select(documents["doc_id"].cast("long").alias("doc_id"), documents["text"].alias("text"), *keep)
     named = texts.where("doc_id is not null")
     found = _shared(anchors(named, window), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("found"))
-    passages = _shared(windows_at(named.join(found, "doc_id"), window), "passage").where("doc_id > first")
+    passages = _shared(windows_at(named.join(found, "doc_id").select("doc_id", "text", "found", *keep), window), "passage").where("doc_id > first")
     repeated = passages.groupBy("doc_id").agg(F.collect_list("passage").alias("repeated"))
     none = F.lit(None).cast("array<long>").alias("repeated")
-    return without_passages(named.join(repeated, "doc_id", "left"), window, layout).union(
-        without_passages(texts.where("doc_id is null").select("*", none), window, layout)
+    return without_passages(named.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated", *keep), window, layout).union(
+        without_passages(texts.where("doc_id is null").select("doc_id", "text", none, *keep), window, layout)
     )
 
 
