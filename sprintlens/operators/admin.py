@@ -111,16 +111,16 @@ def _unique(table: str, df: DataFrame, columns: list[str], among_distinct: str |
     present = df.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in columns)))
     key = F.concat_ws("|", *[_text(F.col(c)) for c in columns])
     if among_distinct:
-        grouped = present.groupBy(key.alias("key")).agg(
+        grouped = present.groupBy(*columns).agg(
             F.countDistinct(among_distinct).alias("_ids"), F.count(F.lit(1)).alias("n")
         ).where(F.col("_ids") > 1)
     else:
-        grouped = present.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where(
+        grouped = present.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where(
             F.col("n") > 1
         )
     return grouped.select(
         F.lit(table).alias("table_name"), F.lit("unique").alias("rule"),
-        F.lit(",".join(columns)).alias("columns"), "key", F.col("n").cast("long").alias("n"),
+        F.lit(",".join(columns)).alias("columns"), key.alias("key"), F.col("n").cast("long").alias("n"),
     )
 
 

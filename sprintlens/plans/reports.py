@@ -1,4 +1,4 @@
-"""Dashboard and task-list reports over the store, for every sprint at once."""
+"""Progress, burndown and task-list reports over the store, for every sprint at once."""
 
 from __future__ import annotations
 

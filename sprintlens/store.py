@@ -39,7 +39,9 @@ class VersionedStore:
                 .parquet(f"{self.root}/_commits")
             )
             rows = log.orderBy("version").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return [r.asDict() for r in rows]
 
