@@ -76,7 +76,10 @@ def pct_done(done: str, total: str) -> Column:
 
 
 def ideal_hours(total: str, days: str, day_index: str) -> Column:
-    """max(0, round(T - T*d/N)) with the fraction exact and rounded half away from zero."""
+    """max(0, round(T - T*d/N)) with the fraction exact and rounded half away from zero.
+
+    NULL when the hours do not fit the INT column.
+    """
     return F.expr(
-        f"CAST(GREATEST(0, (2 * {total} * ({days} - {day_index}) + {days}) DIV (2 * {days})) AS INT)"
+        f"TRY_CAST(GREATEST(0, (2 * {total} * ({days} - {day_index}) + {days}) DIV (2 * {days})) AS INT)"
     )

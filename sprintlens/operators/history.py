@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprintlens.functions.columns import is_done, pct_done
+from sprintlens.functions.columns import counts_as_done, is_done, is_visible, pct_done
 from sprintlens.operators.actuals import apply_snapshots, distinct_points, initial_points
-from sprintlens.operators.merge import SUBTASK_KEY
+from sprintlens.operators.merge import SUBTASK_KEY, SUBTASK_UPDATABLE
+from sprintlens.operators.metrics import visible_subtasks
 from sprintlens.schemas import STORY_KIND, SUBTASK_KIND
 
 
@@ -125,7 +126,7 @@ def burndown_backfill(
     )
     snaps = timeline.select(
         "sprint_id", F.col("load_id").alias("seq"), "as_of",
-        F.col("pending_hours").cast("int").alias("hours"),
+        F.col("pending_hours").alias("hours"),
     )
     return apply_snapshots(start, calendar, snaps)
 
@@ -188,3 +189,97 @@ def load_summary(
             .cast("long").alias("keys_updated"),
         )
     )
+
+
+def subtask_history(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """One row for each version of a subtask, with the loads between which it held.
+
+    `rows` are the accepted rows of `loads` (load_id, as_of). The last row of a key in a load counts;
+    it starts a version when it is the key's first or differs in any value from the one before.
+    """
+    key_order = Window.partitionBy(*SUBTASK_KEY).orderBy("load_id")
+    states = rows.groupBy(*SUBTASK_KEY, "load_id").agg(
+        F.max_by(F.struct(*SUBTASK_UPDATABLE), "row_no").alias("now"))
+    versions = (
+        states.withColumn("before", F.lag("now").over(key_order))
+        .where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before")))
+        .withColumn("version", F.row_number().over(key_order))
+        .withColumn("to_load_id", F.lead("load_id").over(key_order))
+    )
+    return versions.join(loads.select("load_id", "as_of"), "load_id").select(
+        *SUBTASK_KEY, "version", F.col("load_id").alias("from_load_id"), "to_load_id", "as_of",
+        *[F.col(f"now.{c}").alias(c) for c in SUBTASK_UPDATABLE],
+    )
+
+
+def pending_changes(store: DataFrame, rows: DataFrame, loads: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Why each load moved the pending hours of its sprint: work added, finished, reopened, re-estimated.
+
+    Arguments are those of `kpi_timeline` and its result. Only visible subtasks stored under the
+    load's own sprint count. NULL completion counts as not done.
+    """
+    def state(hours):
+        return F.struct(hours.alias("hours"), counts_as_done(is_done()).alias("done"))
+
+    stored = store.select(
+        *SUBTASK_KEY, F.col("sprint_id").alias("home"), F.col("done_manual").alias("by_hand"),
+        is_visible().alias("shown"), state(F.coalesce("hours", F.lit(0))).alias("stored"))
+    touched = (
+        rows.select(*SUBTASK_KEY, "load_id", "row_no", "hours", "status", "completed_at")
+        .join(stored, SUBTASK_KEY, "left")
+        .withColumn("done_manual", F.coalesce("by_hand", F.lit(False)))
+        .withColumn("now", state(F.col("hours")))
+        .groupBy(*SUBTASK_KEY, "load_id", "home", "shown", "stored")
+        .agg(F.max_by("now", "row_no").alias("now"))
+        .join(loads.select("load_id", F.col("sprint_id").alias("load_sprint")), "load_id")
+    )
+    key_order = Window.partitionBy(*SUBTASK_KEY).orderBy("load_id")
+    steps = touched.select(
+        "load_id", "load_sprint", "shown", "now",
+        F.coalesce("home", F.first("load_sprint").over(key_order)).alias("home"),
+        F.coalesce(F.lag("now").over(key_order), "stored").alias("before"),
+    ).where(F.coalesce("shown", F.lit(True)) & (F.col("home") == F.col("load_sprint")))
+    new, was_done, done = F.col("before").isNull(), F.col("before.done"), F.col("now.done")
+    hours, former = F.col("now.hours").cast("long"), F.col("before.hours").cast("long")
+    kinds = {
+        "added_hours": F.when(new & ~done, hours),
+        "finished_hours": F.when(~was_done & done, former),
+        "reopened_hours": F.when(was_done & ~done, hours),
+        "reestimated_hours": F.when(~was_done & ~done, hours - former),
+    }
+    sums = steps.groupBy("load_id").agg(*[F.sum(amount).alias(name) for name, amount in kinds.items()])
+    moved = timeline.select("load_id", "sprint_id", "as_of", F.col("pending_hours").alias("pending_after")).join(
+        sums, "load_id", "left").fillna(0, list(kinds))
+    before = F.expr("pending_after - added_hours + finished_hours - reopened_hours - reestimated_hours")
+    return moved.select("load_id", "sprint_id", "as_of", before.alias("pending_before"), *kinds, "pending_after")
+
+
+def vanished_subtasks(subtasks: DataFrame, rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Visible subtasks that the latest export of their sprint no longer has.
+
+    `subtasks` is the table after `loads` (load_id, sprint_id, as_of), `rows` their accepted rows.
+    The latest export of a sprint is its load with rows of the latest as_of, then load_id. The reason
+    is 'moved' when the latest export of another sprint has the key, else 'gone'; last_seen is the
+    latest as_of of any load with the key.
+    """
+    latest = (
+        loads.join(rows.select("load_id").distinct(), "load_id", "left_semi")
+        .groupBy("sprint_id").agg(F.max(F.struct("as_of", "load_id")).alias("_last"))
+        .select("sprint_id", F.col("_last.load_id").alias("load_id"), F.lit(True).alias("_latest"))
+    )
+    dated = loads.select("load_id", "sprint_id", "as_of").join(latest, ["load_id", "sprint_id"], "left")
+    seen = rows.select(*SUBTASK_KEY, "load_id").join(dated, "load_id").groupBy(*SUBTASK_KEY).agg(
+        F.max("as_of").alias("last_seen"),
+        F.collect_set(F.when(F.col("_latest"), F.col("sprint_id"))).alias("_in"),
+    )
+    visible = visible_subtasks(subtasks, [*SUBTASK_KEY, "sprint_id", "owner", "hours"])
+    still_there = F.coalesce(F.array_contains("_in", F.col("sprint_id")), F.lit(False))
+    return (
+        visible.join(latest.select("sprint_id"), "sprint_id", "left_semi")
+        .join(seen, SUBTASK_KEY, "left")
+        .where(~still_there)
+        .select(
+            *SUBTASK_KEY, "sprint_id", "owner", "hours", "done",
+            F.when(F.size("_in") > 0, F.lit("moved")).otherwise(F.lit("gone")).alias("reason"), "last_seen",
+        )
+    )

@@ -20,18 +20,15 @@ from sprintlens.schemas import DEFAULT_HOURS_PER_DAY, NO_OWNER, SUBTASK_COLUMNS
 def visible_subtasks(subtasks: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct visible subtasks with the given columns plus `done`.
 
-    Rows with equal subtask_id are copies, so one is kept per id. Only the needed columns are
-    shuffled for the de-duplication.
+    Rows with equal subtask_id are copies, so the distinct rows hold one per id. `done` is computed
+    before the shuffle, which then moves only the columns asked for, needs no sort, and lets filters
+    on any of them pass below it.
     """
     needed = ["subtask_id"] + [c for c in (columns or SUBTASK_COLUMNS) if c != "subtask_id"]
-    flag_inputs = ["done_manual", "status", "completed_at"]
-    source = subtasks.where(F.col("hidden") == F.lit(False))
-    keep = needed + [c for c in flag_inputs if c not in needed]
     return (
-        source.select(*keep)
-        .dropDuplicates(["subtask_id"])
-        .withColumn("done", is_done())
-        .select(*needed, "done")
+        subtasks.where(F.col("hidden") == F.lit(False))
+        .select(*needed, is_done().alias("done"))
+        .distinct()
     )
 
 
@@ -82,9 +79,8 @@ def ideal_burndown(kpis: DataFrame, calendar: DataFrame) -> DataFrame:
 
     ideal = max(0, round(T - T*d/N)) over N working days; it ends at T/N, not at zero.
     """
-    n_days = calendar.groupBy("sprint_id").agg(F.count(F.lit(1)).alias("n_days"))
-    base = kpis.select("sprint_id", "total_hours").join(n_days, "sprint_id")
-    return calendar.join(base, "sprint_id").select(
+    days = calendar.withColumn("n_days", F.count(F.lit(1)).over(Window.partitionBy("sprint_id")))
+    return days.join(kpis.select("sprint_id", "total_hours"), "sprint_id").select(
         "sprint_id", "day_index", "work_date",
         ideal_hours("total_hours", "n_days", "day_index").alias("ideal_hours"),
     )
@@ -124,15 +120,18 @@ def burndown_variance(chart: DataFrame) -> DataFrame:
 
 
 def burndown_summary(sprints: DataFrame, ideal: DataFrame) -> DataFrame:
-    """(sprint_id, start_date, end_date, day0_hours); 0 without working days."""
+    """(sprint_id, start_date, end_date, day0_hours); 0 without working days.
+
+    Hours that do not fit the INT column are NULL.
+    """
     day0 = ideal.where(F.col("day_index") == 0).select(
-        "sprint_id", F.col("ideal_hours").alias("day0_hours")
+        "sprint_id", F.col("ideal_hours").alias("day0_hours"), F.lit(True).alias("_planned")
     )
     return sprints.select("sprint_id", "start_date", "end_date").join(
         day0, "sprint_id", "left"
     ).select(
         "sprint_id", "start_date", "end_date",
-        F.coalesce("day0_hours", F.lit(0)).cast("int").alias("day0_hours"),
+        F.when(F.col("_planned"), F.col("day0_hours")).otherwise(F.lit(0)).alias("day0_hours"),
     )
 
 
@@ -286,15 +285,51 @@ def subtasks_outside_projects(
         subtasks, ["sprint_id", "story_task_id", "hours"]
     ).join(sprints.select("sprint_id"), "sprint_id", "left_semi")
     story_sprints = stories.groupBy(F.col("task_id").alias("story_task_id")).agg(
-        F.min("sprint_id").alias("story_sprint_id")
+        F.min("sprint_id").alias("story_sprint_id"), F.collect_set("sprint_id").alias("_sprints")
     )
-    same_sprint = stories.select(
-        F.col("sprint_id"), F.col("task_id").alias("story_task_id")
-    ).distinct()
-    outside = visible.join(same_sprint, ["sprint_id", "story_task_id"], "left_anti")
-    return outside.join(story_sprints, "story_task_id", "left").select(
+    own = F.coalesce(F.array_contains("_sprints", F.col("sprint_id")), F.lit(False))
+    return visible.join(story_sprints, "story_task_id", "left").where(~own).select(
         "subtask_id", "sprint_id", "story_task_id", "hours",
         F.when(F.col("story_sprint_id").isNull(), F.lit("orphan"))
         .otherwise(F.lit("other_sprint")).alias("reason"),
         "story_sprint_id",
     )
+
+
+def owner_load_across_sprints(
+    sprints: DataFrame,
+    subtasks: DataFrame,
+    remaining: DataFrame,
+    owner_hours: DataFrame,
+    as_of: dt.date,
+    default_hours_per_day: int = DEFAULT_HOURS_PER_DAY,
+) -> DataFrame:
+    """Whether each person's pending work in all sprints running on `as_of` fits their one day.
+
+    Work due by an end date is what is pending in the sprints that end on or before it; it overruns
+    by what exceeds the working days left until then. (owner, sprints, pending_hours, hours_per_day,
+    hours_over, due_date) gives the largest overrun and its earliest end date, 0 and NULL if all fits.
+    """
+    running = sprints.where(
+        (F.col("start_date") <= F.lit(as_of)) & (F.lit(as_of) <= F.col("end_date"))
+    ).select("sprint_id", "end_date").join(remaining, "sprint_id")
+    pending = F.when(counts_as_done("done"), F.lit(0)).otherwise(F.col("hours"))
+    per_sprint = visible_subtasks(subtasks, ["sprint_id", "owner", "hours"]).groupBy(
+        "owner", "sprint_id").agg(F.sum(pending).alias("pending"))
+    per_end = per_sprint.join(running, "sprint_id").groupBy("owner", "end_date").agg(
+        F.count(F.lit(1)).alias("sprints"), F.sum("pending").alias("pending"),
+        F.max("days_left").alias("days_left"))
+    capacity = bounded_broadcast(owner_hours.select("owner", "hours_per_day").dropDuplicates(["owner"]))
+    due = Window.partitionBy("owner").orderBy("end_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    overruns = per_end.join(capacity, "owner", "left").withColumn(
+        "hours_per_day", F.coalesce("hours_per_day", F.lit(default_hours_per_day)).cast("int")
+    ).withColumn("over", F.sum("pending").over(due) - F.col("hours_per_day") * F.col("days_left"))
+    worst = F.max(F.struct("over", (-F.unix_date("end_date")).alias("early")))
+    return overruns.groupBy("owner", "hours_per_day").agg(
+        F.sum("sprints").alias("sprints"), F.sum("pending").alias("pending_hours"), worst.alias("_w")
+    ).select(
+        "owner", "sprints", "pending_hours", "hours_per_day",
+        F.greatest(F.col("_w.over"), F.lit(0)).cast("long").alias("hours_over"),
+        F.when(F.col("_w.over") > 0, F.date_from_unix_date(-F.col("_w.early"))).alias("due_date"),
+    )

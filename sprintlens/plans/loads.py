@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens import schemas as S
 from sprintlens.operators import calendar, history, ingest, merge
+from sprintlens.functions.columns import utc_date
 from sprintlens.functions.frames import spread
 from sprintlens.operators.actuals import distinct_points
 from sprintlens.session import new_run_folder
+from sprintlens.sources import csv_exports
 from sprintlens.sources.tables import Tables
 from sprintlens.store import VersionedStore
 
+LOAD_COLUMNS = ["load_id", "kind", "sprint_id", "file_name", "uploaded_at", "as_of"]
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -66,12 +71,19 @@ class LoadBatch:
         manifest: DataFrame,
         sprints: DataFrame,
         stage: Callable[[str, DataFrame], DataFrame] | None = None,
+        exports: dict[str, DataFrame] | None = None,
+        between: tuple[int, int] | None = None,
     ):
+        """`exports` gives the raw rows of each kind (default: the export tables); `between` the
+        first and last load_id of the manifest, which then bound the scan of those rows."""
         self.manifest = manifest
         self.known = ingest.known_loads(manifest, sprints)
         ids = manifest.select("load_id")
-        self.story_rows = tables.story_export().join(ids, "load_id", "left_semi")
-        self.subtask_rows = tables.subtask_export().join(ids, "load_id", "left_semi")
+        exports = exports or {S.STORY_KIND: tables.story_export(), S.SUBTASK_KIND: tables.subtask_export()}
+        if between:
+            exports = {kind: rows.where(F.col("load_id").between(*between)) for kind, rows in exports.items()}
+        self.story_rows = exports[S.STORY_KIND].join(ids, "load_id", "left_semi")
+        self.subtask_rows = exports[S.SUBTASK_KIND].join(ids, "load_id", "left_semi")
         self._stage = stage
         self._classified: dict[str, DataFrame] = {}
 
@@ -235,51 +247,85 @@ def burndown_backfill(
     return written
 
 
+@dataclass(frozen=True)
+class NextVersion:
+    """What a load job applies next, and to which version of the store."""
+
+    version: int
+    since: int  # smallest load_id that is new to the store
+    start: dict | None  # commit to start from; None: the base tables
+    loads: DataFrame
+    between: tuple[int, int]
+    watermark: int
+
+
+def next_version(store: VersionedStore, manifest: DataFrame) -> NextVersion | None:
+    """Plan the loads of `manifest` that `store` has not applied; None when there are none.
+
+    New loads above all applied ones go on top of the latest version. A late load, registered below
+    one that was applied already, is put in its place: the loads from there on are applied again,
+    on top of the last version that has none of them. The version publishes `applied_loads`.
+    """
+    latest = store.latest()
+    manifest = manifest.select(*LOAD_COLUMNS)
+    applied = store.read_commit("applied_loads", latest) if latest else manifest.limit(0)
+    fresh = manifest.join(applied.select("load_id"), "load_id", "left_anti").select(*LOAD_COLUMNS)
+    since, last = fresh.agg(F.min("load_id"), F.max("load_id")).first()
+    if since is None:
+        return None
+    version, start, loads = last, latest, fresh
+    if latest:
+        version = max(last, latest["version"] + 1)
+        if since <= latest["watermark"]:
+            last = max(last, latest["watermark"])
+            start = store.latest_before(since)
+            loads = applied.unionByName(fresh)
+            if start:
+                kept = store.read_commit("applied_loads", start)
+                loads = loads.join(kept.select("load_id"), "load_id", "left_anti").select(*LOAD_COLUMNS)
+    loads = store.stage(version, "new_loads", loads)
+    applied = store.read_commit("applied_loads", start).unionByName(loads) if start else loads
+    store.stage(version, "applied_loads", applied)
+    first = loads.agg(F.min("load_id")).first()[0]
+    return NextVersion(version, since, start, loads, (first, last), last)
+
+
 def run_daily_load(
     spark: SparkSession,
     base_dir: str,
     store_root: str,
     manifest: DataFrame | None = None,
     job_time: dt.datetime | None = None,
+    exports: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Apply every manifest row the store has not applied yet, then publish the next version.
 
-    The store at `store_root` starts from the tables in `base_dir`. Its commit log records the
-    last applied load_id; loads at or below it are skipped, so running the job again, or
-    retrying it after a failure, changes nothing. The version number is the last load_id of
-    the batch, so a retried batch finds its own commit. Published tables: subtasks, stories,
-    burndown, rejected_rows (quarantine), rejected_points (date clashes), load_summary and
-    kpi_history.
+    The store at `store_root` starts from the tables in `base_dir` and remembers the loads it has
+    applied, so running the job again, or retrying it after a failure, changes nothing. Loads that
+    arrive late are put in their place (see `next_version`). `exports` gives the raw rows of each
+    kind, by default those of the export tables. Published tables: subtasks, stories, burndown,
+    applied_loads, and, for the loads this version applied, new_loads, rejected_rows (quarantine),
+    rejected_points (date clashes, hours beyond the column), load_summary and kpi_history.
     """
     t = Tables(spark, base_dir)
     store = VersionedStore(spark, store_root)
-    latest = store.latest()
-    if latest is None:
+    todo = next_version(store, t.loads() if manifest is None else manifest)
+    start = todo.start if todo else store.latest()
+    if start is None:
         subtasks = merge.distinct_subtasks(t.subtasks())
         stories = t.stories()
         points = distinct_points(t.burndown())
-        watermark = None
     else:
-        subtasks = store.read("subtasks")
-        stories = store.read("stories")
-        points = store.read("burndown")
-        watermark = latest["watermark"]
-    manifest = t.loads() if manifest is None else manifest
-    pending = manifest if watermark is None else manifest.where(F.col("load_id") > watermark)
-    last = pending.agg(F.max("load_id")).first()[0]
-    tables = ("subtasks", "stories", "burndown")
-    if last is None:
-        return {name: store.read(name) for name in tables} if latest else {
-            "subtasks": subtasks, "stories": stories, "burndown": points,
-        }
-    if store.is_committed(last):
-        return {name: store.read(name, last) for name in tables}
+        subtasks, stories, points = (
+            store.read_commit(name, start) for name in ("subtasks", "stories", "burndown"))
+    if todo is None:
+        return {"subtasks": subtasks, "stories": stories, "burndown": points}
     sprints = t.sprints()
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        return store.stage(last, name, df)
+        return store.stage(todo.version, name, df)
 
-    batch = LoadBatch(t, pending, sprints, stage)
+    batch = LoadBatch(t, todo.loads, sprints, stage, exports, todo.between)
     written = {
         "subtasks": stage("subtasks", merge.upsert_subtasks(subtasks, batch.subtasks)),
         "stories": stage(
@@ -296,13 +342,109 @@ def run_daily_load(
     )
     written["burndown"] = stage("burndown", next_points)
     stage("rejected_points", clashes)
-    store.commit(last, batch.staged() + [
+    store.commit(todo.version, batch.staged() + [
         "subtasks", "stories", "burndown", "rejected_rows", "rejected_points", "load_summary",
-        "kpi_history",
-    ], watermark=last)
+        "kpi_history", "new_loads", "applied_loads",
+    ], watermark=todo.watermark, since=todo.since)
     return written
 
 
+def run_file_load(
+    spark: SparkSession,
+    base_dir: str,
+    store_root: str,
+    paths: str | list[str],
+    sep: str = ",",
+    manifest: DataFrame | None = None,
+    job_time: dt.datetime | None = None,
+) -> dict[str, DataFrame]:
+    """The daily load from the export files in `paths`, matched to the manifest by file name.
+
+    Loads whose file is not there are returned as `missing_files` and stay open: the next run
+    applies them once the file has arrived.
+    """
+    manifest = Tables(spark, base_dir).loads() if manifest is None else manifest
+    names = csv_exports.file_names(spark, paths)
+    found = manifest.join(names, "file_name", "left_semi")
+    files = csv_exports.read_export_files(spark, paths, sep)
+    exports = {kind: csv_exports.export_rows(files, found, kind) for kind in (S.STORY_KIND, S.SUBTASK_KIND)}
+    out = run_daily_load(spark, base_dir, store_root, found, job_time, exports)
+    return out | {"missing_files": manifest.join(names, "file_name", "left_anti")}
+
+
+def load_export_files(
+    spark: SparkSession, base_dir: str, store_root: str | None = None,
+    job_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Load the uploaded files kept as whole texts; returns the merged subtask table.
+
+    Also published: stories, rejected_rows (file, row and reason) and rejected_files (files for an
+    unknown sprint). Files apply in file_id order, and files applied before are left out.
+    """
+    t = Tables(spark, base_dir)
+    store = VersionedStore(spark, store_root or new_run_folder(spark, "load_export_files"))
+    files = t.export_files()
+    todo = next_version(store, files.select(
+        F.col("file_id").alias("load_id"), "kind", "sprint_id", "file_name", "uploaded_at",
+        utc_date("uploaded_at").alias("as_of")))
+    start = todo.start if todo else store.latest()
+    subtasks = store.read_commit("subtasks", start) if start else merge.distinct_subtasks(t.subtasks())
+    stories = store.read_commit("stories", start) if start else t.stories()
+    if todo is None:
+        return subtasks
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return store.stage(todo.version, name, df)
+
+    exports = {
+        kind: csv_exports.export_text_rows(files.where(
+            (F.col("kind") == kind) & F.col("file_id").between(*todo.between)), kind)
+        for kind in (S.STORY_KIND, S.SUBTASK_KIND)
+    }
+    batch = LoadBatch(t, todo.loads, t.sprints(), stage, exports)
+    written = stage("subtasks", merge.upsert_subtasks(subtasks, batch.subtasks))
+    stage("stories", merge.upsert_stories(stories, batch.stories, job_time or _now()))
+    names = todo.loads.select("load_id", "file_name")
+    stage("rejected_rows", batch.rejected().join(names, "load_id").withColumnRenamed("load_id", "file_id"))
+    stage("rejected_files", todo.loads.join(batch.known.select("load_id"), "load_id", "left_anti").select(
+        F.col("load_id").alias("file_id"), "file_name", "sprint_id", F.lit(ingest.UNKNOWN_SPRINT).alias("reason")))
+    store.commit(todo.version, batch.staged() + [
+        "subtasks", "stories", "rejected_rows", "rejected_files", "new_loads", "applied_loads",
+    ], watermark=todo.watermark, since=todo.since)
+    return written
+
+
+def subtask_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every version of every subtask in the export history, with the loads between which it held."""
+    t = Tables(spark, base_dir)
+    store, batch, stage = _staged(spark, t, "subtask_history", store_root)
+    table = stage("subtask_history", history.subtask_history(batch.subtasks, batch.subtask_loads()))
+    store.commit(1, batch.staged() + ["subtask_history"], watermark=1)
+    return table
+
+
+def pending_changes(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Why the pending hours of a sprint moved with each of its loads."""
+    t = Tables(spark, base_dir)
+    store, batch, stage = _staged(spark, t, "pending_changes", store_root)
+    subtasks, loads = merge.distinct_subtasks(t.subtasks()), batch.subtask_loads()
+    report = stage("pending_changes", history.pending_changes(
+        subtasks, batch.subtasks, loads, history.kpi_timeline(subtasks, batch.subtasks, loads)))
+    store.commit(1, batch.staged() + ["pending_changes"], watermark=1)
+    return report
+
+
+def vanished_subtasks(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Subtasks that still count after all loads but are missing from their sprint's latest export."""
+    t = Tables(spark, base_dir)
+    store, batch, stage = _staged(spark, t, "vanished_subtasks", store_root)
+    merged = merge.upsert_subtasks(merge.distinct_subtasks(t.subtasks()), batch.subtasks)
+    report = stage("vanished_subtasks", history.vanished_subtasks(
+        merged, batch.subtasks, batch.subtask_loads()))
+    store.commit(1, batch.staged() + ["vanished_subtasks"], watermark=1)
+    return report
+
+
 def daily_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply every registered load in order and return the published subtask table."""
     root = store_root or new_run_folder(spark, "daily_load")

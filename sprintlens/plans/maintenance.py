@@ -115,6 +115,15 @@ def edit_actuals(spark: SparkSession, base_dir: str, store_root: str | None = No
     return out["burndown"]
 
 
+def repair_actuals(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Renumber the recorded burndown points onto the current calendar by their date."""
+    t = Tables(spark, base_dir)
+    table, removed = actuals.repair_actuals(t.burndown(), calendar.working_days(t.sprints(), t.holidays()))
+    out = write_version(spark, _root(spark, "repair_actuals", store_root),
+                        {"burndown": table, "removed_points": removed})
+    return out["burndown"]
+
+
 def validate_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the store that break its not-null, non-negative, unique and sprint rules."""
     t = Tables(spark, base_dir)

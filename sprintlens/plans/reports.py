@@ -166,6 +166,17 @@ def stale_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
     return actuals.stale_actuals(t.burndown(), working_days(spark, base_dir))
 
 
+def owner_load_across_sprints(
+    spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Whether each person's pending work in all running sprints fits the one day they share."""
+    t = Tables(spark, base_dir)
+    return metrics.owner_load_across_sprints(
+        t.sprints(), t.subtasks(), calendar.remaining_days(t.sprints(), t.holidays(), as_of),
+        t.owner_hours(), as_of,
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), used by the tests.
 

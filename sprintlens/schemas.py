@@ -29,6 +29,7 @@ SUBTASK_EXPORT = "subtask_export"
 FLAG_CHANGES = "flag_changes"
 ACTUAL_EDITS = "actual_edits"
 SPRINT_REQUESTS = "sprint_requests"
+EXPORT_FILES = "export_files"
 
 # Declared layout of every table, so reads need no schema inference and types are pinned.
 TABLE_DDL = {
@@ -50,6 +51,8 @@ TABLE_DDL = {
                   "edited_at timestamp",
     SPRINT_REQUESTS: "request_id bigint, name string, start_date date, end_date date, "
                      "requested_at timestamp, requested_by string",
+    EXPORT_FILES: "file_id bigint, kind string, sprint_id string, file_name string, "
+                  "uploaded_at timestamp, content string",
 }
 
 SPRINT_COLUMNS = ["sprint_id", "name", "start_date", "end_date", "created_at", "created_by"]

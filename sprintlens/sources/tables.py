@@ -78,3 +78,8 @@ class Tables:
         return self.read(S.SPRINT_REQUESTS).select(
             "request_id", "name", "start_date", "end_date", "requested_at", "requested_by"
         )
+
+    def export_files(self) -> DataFrame:
+        return self.read(S.EXPORT_FILES).select(
+            "file_id", "kind", "sprint_id", "file_name", "uploaded_at", "content"
+        )

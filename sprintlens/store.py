@@ -2,64 +2,88 @@
 
 Layout under `root`:
 
-* `<table>/v<version>/` - one complete Parquet copy of a table per version;
-* `_commits/v<version>/` - a one-row record written after every table of the version.
-
-A version is visible only once its commit record exists, so readers never see half a load. A
-version number is derived from the input it applies (for example the last load_id), which makes
-a retried or repeated job find its own commit and stop: reruns are no-ops. Writes overwrite the
-version's folders, so a job that died half-way simply writes them again. All reads and writes go
-through Spark, so `root` may be any shared file system Spark can reach.
+* `<table>/v<version>-<attempt>/` - one complete Parquet copy of a table per version;
+* `_commits/v<version>-<attempt>/` - a one-row record written after every table of the version.
+
+A version is visible only once its commit record exists, so readers never see half a load. Every
+run writes folders of its own, so what a job that died half-way left behind is neither read nor
+deleted. All reads and writes go through Spark, so `root` may be any shared file system Spark can
+reach.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version long, watermark long, tables string, committed_at timestamp"
+# `watermark` is the largest input applied so far, `since` the smallest that this version added.
+COMMIT_SCHEMA = (
+    "version long, watermark long, since long, attempt string, tables string, committed_at timestamp"
+)
 
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = uuid.uuid4().hex
 
-    def _path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:019d}"
+    def _path(self, table: str, version: int, attempt: str) -> str:
+        return f"{self.root}/{table}/v{version:019d}-{attempt}"
 
-    def commits(self) -> list[dict]:
-        """Committed versions, oldest first (one small row per version)."""
+    def log(self) -> DataFrame:
+        """The commit log, one small row per version."""
         try:
-            log = (
+            return (
                 self.spark.read.schema(COMMIT_SCHEMA)
                 .option("recursiveFileLookup", "true")
                 .parquet(f"{self.root}/_commits")
             )
-            rows = log.orderBy("version").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        return [r.asDict() for r in rows]
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def commits(self) -> list[dict]:
+        """All committed versions, oldest first."""
+        return [r.asDict() for r in self.log().orderBy("version").collect()]
+
+    def _newest(self, log: DataFrame) -> dict | None:
+        row = log.orderBy(F.desc("version")).drop("_redone").first()
+        return row.asDict() if row else None
 
     def latest(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        return self._newest(self.log())
+
+    def latest_before(self, number: int) -> dict | None:
+        """The newest version without inputs from `number` on to which no earlier input is missing.
+
+        An input below a version's watermark that was applied later makes that version outdated.
+        """
+        later = Window.orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+        log = self.log().withColumn("_redone", F.min("since").over(later))
+        return self._newest(log.where(
+            (F.col("watermark") < number) & (F.col("_redone").isNull() | (F.col("_redone") > F.col("watermark")))
+        ))
 
     def is_committed(self, version: int) -> bool:
-        return any(c["version"] == version for c in self.commits())
+        return self._newest(self.log().where(F.col("version") == version)) is not None
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A table as of `version` (default: the latest committed one)."""
-        if version is None:
-            latest = self.latest()
-            if latest is None:
-                raise LookupError(f"no committed version in {self.root}")
-            version = latest["version"]
-        return self.spark.read.parquet(self._path(table, version))
+        log = self.log()
+        commit = self._newest(log if version is None else log.where(F.col("version") == version))
+        if commit is None:
+            raise LookupError(f"no committed version in {self.root}")
+        return self.read_commit(table, commit)
+
+    def read_commit(self, table: str, commit: dict) -> DataFrame:
+        """A table as of a commit that `latest` or `latest_before` gave."""
+        return self.spark.read.parquet(self._path(table, commit["version"], commit["attempt"]))
 
     def stage(self, version: int, name: str, df: DataFrame) -> DataFrame:
         """Write one table of a not yet committed version and return it read back.
@@ -67,16 +91,18 @@ class VersionedStore:
         Later tables of the version can be derived from the read-back copy, which cuts their
         lineage at files in shared storage instead of recomputing it.
         """
-        df.write.mode("overwrite").parquet(self._path(name, version))
-        return self.spark.read.schema(df.schema).parquet(self._path(name, version))
+        path = self._path(name, version, self.attempt)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, version: int, tables: list[str], watermark: int) -> None:
+    def commit(self, version: int, tables: list[str], watermark: int, since: int | None = None) -> None:
         """Make `version` visible; call after every table of it has been staged."""
         record = self.spark.createDataFrame(
-            [(version, watermark, ",".join(sorted(tables)), dt.datetime.now(dt.timezone.utc))],
+            [(version, watermark, watermark if since is None else since, self.attempt,
+              ",".join(sorted(tables)), dt.datetime.now(dt.timezone.utc))],
             COMMIT_SCHEMA,
         )
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/v{version:019d}")
+        record.coalesce(1).write.parquet(self._path("_commits", version, self.attempt))
 
     def publish(self, version: int, tables: dict[str, DataFrame], watermark: int) -> bool:
         """Write every table of `version`, then its commit record.

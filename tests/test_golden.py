@@ -29,8 +29,7 @@ SPRINTS = [
     ("S4", "Sprint 4", D(2025, 11, 15), D(2025, 11, 17), ts(11, 4), None),
     ("S5", "Sprint 5", D(2025, 12, 12), D(2025, 12, 8), None, None),
 ]
-HOLIDAYS = [(D(2025, m, d), f"Festivo {m}-{d}") for m, d in
-            [(1, 1), (2, 3), (3, 17), (5, 1), (9, 16), (11, 17), (12, 25)]]
+HOLIDAYS = [(D(2025, 8, 8), "Aniversario"), (D(2025, 11, 17), "Puente")]
 STORIES = [
     (f"h{i}", "S1", f"H{i}", project, f"Historia H{i}", ts(11, 1))
     for i, project in [(1, "Web"), (2, "Web"), (3, "App"), (4, "Docs"), (5, "Ops")]
