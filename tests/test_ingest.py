@@ -31,7 +31,7 @@ def test_whole_hours(spark, text, hours, overflow):
 
 
 @pytest.mark.parametrize("text,day,invalid", [
-    ("22/10/2025  04:04:00 p. m.", dt.date(2025, 10, 22), False),
+    ("7/3/2024  11:20:00 a. m.", dt.date(2024, 3, 7), False),
     ("1/2/2025", dt.date(2025, 2, 1), False),
     ("1/2/20251", dt.date(2025, 2, 1), False),
     (" 29/02/2024", dt.date(2024, 2, 29), False),
