@@ -594,7 +594,7 @@ firstr AS (
 ),
 store AS (SELECT DISTINCT * FROM subtask_rows)"""
 
-UPSERT_SUBTASKS_SQL = "WITH " + _MERGE_CTE + f"""
+_MERGED_SELECT = f"""
 SELECT CASE WHEN s.subtask_id IS NOT NULL THEN s.subtask_id
             ELSE {_uuid_sql('l.story_task_id', 'l.name')} END AS subtask_id,
        CASE WHEN s.subtask_id IS NOT NULL THEN s.sprint_id ELSE f.sprint_id END AS sprint_id,
@@ -611,6 +611,8 @@ FROM store s
 FULL OUTER JOIN lastr l ON s.story_task_id = l.story_task_id AND s.name = l.name
 LEFT JOIN firstr f ON f.story_task_id = l.story_task_id AND f.name = l.name"""
 
+UPSERT_SUBTASKS_SQL = "WITH " + _MERGE_CTE + _MERGED_SELECT
+
 DAILY_LOAD_SQL = UPSERT_SUBTASKS_SQL
 
 REBUILD_STORE_FROM_EXPORTS_SQL = "WITH " + _MERGE_CTE + f"""
@@ -656,7 +658,7 @@ SELECT b.load_id, b.kind, b.sprint_id,
        CAST(coalesce(k.n_keys, 0) - coalesce(k.keys_new, 0) AS BIGINT) AS keys_updated
 FROM upload_batches b LEFT JOIN counts c USING (load_id) LEFT JOIN keyed k USING (load_id)"""
 
-KPI_HISTORY_SQL = "WITH " + _MERGE_CTE + """,
+_TIMELINE_CTE = _MERGE_CTE + """,
 loads AS (SELECT load_id, sprint_id, as_of FROM known WHERE kind = 'subtareas'),
 keys AS (
   SELECT story_task_id, name, sprint_id AS key_sprint, done_manual, hidden,
@@ -670,7 +672,9 @@ keys AS (
 acc_keyed AS (
   SELECT a.*, k.key_sprint FROM acc a
   JOIN keys k ON k.story_task_id = a.story_task_id AND k.name = a.name
-),
+)"""
+
+KPI_HISTORY_SQL = "WITH " + _TIMELINE_CTE + """,
 lastv AS (
   SELECT l.load_id AS at_load, a.story_task_id, a.name,
          arg_max(struct_pack(hours := a.hours, status := a.status, completed_at := a.completed_at),
@@ -700,3 +704,79 @@ SELECT l.load_id, l.sprint_id, l.as_of, CAST(coalesce(t, 0) AS BIGINT) AS total_
        CAST(CASE WHEN coalesce(t, 0) = 0 THEN 0 ELSE ((20000 * d + t) // (2 * t)) / 100.0 END
             AS DECIMAL(5,2)) AS pct_done
 FROM loads l LEFT JOIN sums s USING (load_id)"""
+
+SUBTASK_HISTORY_SQL = "WITH " + _MERGE_CTE + """,
+brought AS (
+  SELECT *, row_number() OVER (PARTITION BY story_task_id, name ORDER BY load_id) AS nth
+  FROM (SELECT *, row_number() OVER (PARTITION BY story_task_id, name, load_id ORDER BY row_no DESC) AS rn
+        FROM acc) x
+  WHERE rn = 1
+),
+versions AS (
+  SELECT b.* FROM brought b
+  LEFT JOIN brought p ON p.story_task_id = b.story_task_id AND p.name = b.name AND p.nth = b.nth - 1
+  WHERE p.nth IS NULL OR b.owner IS DISTINCT FROM p.owner OR b.hours IS DISTINCT FROM p.hours
+     OR b.status IS DISTINCT FROM p.status OR b.created_at IS DISTINCT FROM p.created_at
+     OR b.completed_at IS DISTINCT FROM p.completed_at
+)
+SELECT v.story_task_id, v.name,
+       CAST(row_number() OVER (PARTITION BY v.story_task_id, v.name ORDER BY v.load_id) AS INTEGER) AS version,
+       v.load_id AS from_load_id,
+       lead(v.load_id) OVER (PARTITION BY v.story_task_id, v.name ORDER BY v.load_id) AS to_load_id,
+       k.as_of, v.owner, v.hours, v.status, v.created_at, v.completed_at
+FROM versions v JOIN known k USING (load_id)"""
+
+# Every subtask of the load's sprint is looked at as it was before and after the load.
+PENDING_CHANGES_SQL = "WITH " + _TIMELINE_CTE + """,
+seen AS (
+  SELECT l.load_id AS at_load, a.story_task_id, a.name,
+         arg_max(struct_pack(hours := a.hours, status := a.status, completed_at := a.completed_at),
+                 a.load_id * 100000000 + a.row_no) AS later,
+         arg_max(struct_pack(hours := a.hours, status := a.status, completed_at := a.completed_at),
+                 a.load_id * 100000000 + a.row_no) FILTER (WHERE a.load_id < l.load_id) AS former
+  FROM loads l JOIN acc_keyed a ON a.key_sprint = l.sprint_id AND a.load_id <= l.load_id
+  GROUP BY l.load_id, a.story_task_id, a.name
+),
+sides AS (
+  SELECT l.load_id, k.stored OR s.former IS NOT NULL AS was, k.stored OR s.later IS NOT NULL AS is_there,
+         CASE WHEN s.former IS NOT NULL THEN s.former.hours ELSE k.hours END AS h0,
+         CASE WHEN s.later IS NOT NULL THEN s.later.hours ELSE k.hours END AS h1,
+         coalesce(k.done_manual
+           OR contains(lower(CASE WHEN s.former IS NOT NULL THEN s.former.status ELSE k.status END), 'completado')
+           OR (CASE WHEN s.former IS NOT NULL THEN s.former.completed_at ELSE k.completed_at END) IS NOT NULL,
+           false) AS d0,
+         coalesce(k.done_manual
+           OR contains(lower(CASE WHEN s.later IS NOT NULL THEN s.later.status ELSE k.status END), 'completado')
+           OR (CASE WHEN s.later IS NOT NULL THEN s.later.completed_at ELSE k.completed_at END) IS NOT NULL,
+           false) AS d1
+  FROM loads l JOIN keys k ON k.key_sprint = l.sprint_id AND k.hidden = false
+  LEFT JOIN seen s ON s.at_load = l.load_id AND s.story_task_id = k.story_task_id AND s.name = k.name
+)
+SELECT l.load_id, l.sprint_id, l.as_of,
+       CAST(coalesce(sum(h0) FILTER (WHERE was AND NOT d0), 0) AS BIGINT) AS pending_before,
+       CAST(coalesce(sum(h1) FILTER (WHERE NOT was AND is_there AND NOT d1), 0) AS BIGINT) AS added_hours,
+       CAST(coalesce(sum(h0) FILTER (WHERE was AND NOT d0 AND d1), 0) AS BIGINT) AS finished_hours,
+       CAST(coalesce(sum(h1) FILTER (WHERE was AND d0 AND NOT d1), 0) AS BIGINT) AS reopened_hours,
+       CAST(coalesce(sum(h1 - h0) FILTER (WHERE was AND NOT d0 AND NOT d1), 0) AS BIGINT) AS reestimated_hours,
+       CAST(coalesce(sum(h1) FILTER (WHERE is_there AND NOT d1), 0) AS BIGINT) AS pending_after
+FROM loads l LEFT JOIN sides USING (load_id)
+GROUP BY l.load_id, l.sprint_id, l.as_of"""
+
+VANISHED_SUBTASKS_SQL = "WITH " + _MERGE_CTE + ", merged AS (" + _MERGED_SELECT + """),
+dated AS (
+  SELECT DISTINCT a.load_id, k.sprint_id, k.as_of, a.story_task_id, a.name FROM acc a JOIN known k USING (load_id)
+),
+latest AS (
+  SELECT d.* FROM dated d
+  WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT load_id, sprint_id, as_of FROM dated) o
+                    WHERE o.sprint_id = d.sprint_id AND (o.as_of, o.load_id) > (d.as_of, d.load_id))
+)
+SELECT m.story_task_id, m.name, m.sprint_id, m.owner, m.hours,
+       m.done_manual OR contains(lower(m.status), 'completado') OR m.completed_at IS NOT NULL AS done,
+       CASE WHEN EXISTS (SELECT 1 FROM latest o WHERE o.story_task_id = m.story_task_id AND o.name = m.name)
+            THEN 'moved' ELSE 'gone' END AS reason,
+       (SELECT max(d.as_of) FROM dated d WHERE d.story_task_id = m.story_task_id AND d.name = m.name) AS last_seen
+FROM merged m
+WHERE m.hidden = false AND m.sprint_id IN (SELECT sprint_id FROM latest)
+  AND NOT EXISTS (SELECT 1 FROM latest o WHERE o.sprint_id = m.sprint_id
+                  AND o.story_task_id = m.story_task_id AND o.name = m.name)"""

@@ -331,3 +331,11 @@ VALIDATE_STORE_SQL = "SELECT table_name, rule, columns, key, CAST(n AS BIGINT) A
     _uniq("owner_hours", ["owner"]), _uniq("holiday_calendar", ["holiday_date"]),
     _fk("story_rows"), _fk("subtask_rows"), _fk("burndown_points"),
 ]) + "\n) v"
+
+REPAIR_ACTUALS_SQL = "WITH " + WORKING_DAYS_CTE + """
+SELECT sprint_id, day_index, work_date, hours FROM (
+  SELECT w.sprint_id, w.day_index, w.work_date, p.hours,
+         row_number() OVER (PARTITION BY w.sprint_id, w.work_date
+                            ORDER BY CASE WHEN p.hours IS NULL THEN 1 ELSE 0 END, p.day_index) AS rn
+  FROM burndown_points p JOIN working_days w ON w.sprint_id = p.sprint_id AND w.work_date = p.work_date
+) x WHERE rn = 1"""

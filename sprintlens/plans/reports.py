@@ -411,3 +411,31 @@ SELECT p.sprint_id, p.day_index, p.work_date, w.work_date AS calendar_date, p.ho
 FROM (SELECT DISTINCT * FROM burndown_points) p
 LEFT JOIN working_days w ON w.sprint_id = p.sprint_id AND w.day_index = p.day_index
 WHERE w.work_date IS NULL OR w.work_date <> p.work_date"""
+
+OWNER_LOAD_ACROSS_SPRINTS_SQL = "WITH " + VISIBLE_CTE + "," + REMAINING_CTE + f""",
+work AS (
+  SELECT v.owner, v.sprint_id, s.end_date, r.days_left,
+         CASE WHEN coalesce(v.done, false) THEN 0 ELSE v.hours END AS pending
+  FROM visible v JOIN sprint_plan s USING (sprint_id) JOIN remaining r USING (sprint_id)
+  WHERE DATE '{REPORT_DATE}' BETWEEN s.start_date AND s.end_date
+),
+people AS (
+  SELECT w.owner, CAST(coalesce(any_value(c.hours_per_day), 7) AS INTEGER) AS hours_per_day,
+         count(DISTINCT w.sprint_id) AS sprints, CAST(sum(w.pending) AS BIGINT) AS pending_hours
+  FROM work w LEFT JOIN (SELECT DISTINCT owner, hours_per_day FROM owner_hours) c USING (owner)
+  GROUP BY w.owner
+),
+overruns AS (
+  SELECT p.owner, e.end_date,
+         (SELECT sum(w.pending) FROM work w WHERE w.owner = p.owner AND w.end_date <= e.end_date)
+           - p.hours_per_day * e.days_left AS hours_over
+  FROM people p JOIN (SELECT DISTINCT owner, end_date, days_left FROM work) e USING (owner)
+),
+worst AS (
+  SELECT owner, hours_over, end_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner ORDER BY hours_over DESC, end_date) AS rn FROM overruns) o
+  WHERE rn = 1 AND hours_over > 0
+)
+SELECT p.owner, p.sprints, p.pending_hours, p.hours_per_day,
+       CAST(coalesce(w.hours_over, 0) AS BIGINT) AS hours_over, w.end_date AS due_date
+FROM people p LEFT JOIN worst w USING (owner)"""
