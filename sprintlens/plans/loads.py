@@ -354,7 +354,6 @@ def run_file_load(
     base_dir: str,
     store_root: str,
     paths: str | list[str],
-    sep: str = ",",
     manifest: DataFrame | None = None,
     job_time: dt.datetime | None = None,
 ) -> dict[str, DataFrame]:
@@ -366,7 +365,7 @@ def run_file_load(
     manifest = Tables(spark, base_dir).loads() if manifest is None else manifest
     names = csv_exports.file_names(spark, paths)
     found = manifest.join(names, "file_name", "left_semi")
-    files = csv_exports.read_export_files(spark, paths, sep)
+    files = csv_exports.read_export_files(spark, paths)
     exports = {kind: csv_exports.export_rows(files, found, kind) for kind in (S.STORY_KIND, S.SUBTASK_KIND)}
     out = run_daily_load(spark, base_dir, store_root, found, job_time, exports)
     return out | {"missing_files": manifest.join(names, "file_name", "left_anti")}

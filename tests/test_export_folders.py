@@ -28,6 +28,17 @@ def test_wide_files_text_files_and_accented_names(spark, tmp_path):
     ]
 
 
+def test_each_file_has_its_own_separator_and_may_hold_bad_bytes(spark, tmp_path):
+    # Made-up exports; the second is in Latin-1, as some spreadsheets save it.
+    (tmp_path / "a.csv").write_bytes('\ufeffNombre;"ID de Tarea";Otra\r\n"uno; ""dos""\r\n\r\ntres";7\r\n'.encode())
+    (tmp_path / "b.txt").write_bytes("\n\nID de Tarea\tNombre\n8\tmañana\tde más\n\n9".encode("latin-1"))
+    (tmp_path / "c.csv").write_bytes(b"")
+    rows = read_export_files(spark, str(tmp_path)).collect()
+    assert {(r.file_path[-5:], r.row_no, r.id_de_tarea, r.nombre, r.historia) for r in rows} == {
+        ("a.csv", 1, "7", 'uno; "dos"\r\n\r\ntres', None),
+        ("b.txt", 1, "8", "ma\ufffdana", None), ("b.txt", 2, "9", "", None)}
+
+
 def test_values_that_join_to_the_same_text_are_different_keys(spark):
     rows = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), ("d", "e"), ("d", "e")], "x string, y string")
     assert [(r["key"], r["n"]) for r in _unique("t", rows, ["x", "y"]).collect()] == [("d|e", 2)]
