@@ -2,7 +2,7 @@
 
 Every partition encodes its documents and packs them best-fit, longest first. Sequences that are
 nearly full stay; the others go on as items to the next round, where fewer tasks pack them into
-each other, until one small task has packed the last of them.
+each other, until one small task has packed the last of them or hardly any fit together.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ SEQUENCE_TOKENS = 2048
 NEARLY_FULL = 0.998
 # Underfull sequences packed by one task of a later round.
 ITEMS_PER_TASK = 100_000
+# Rounds end when more than this part of the underfull sequences is left. Two sequences that are more
+# than half full never fit together, and a task leaves at most one that is not, so little is lost.
+STALLED = 0.99
 TEXTS_AT_ONCE = 256
 # Words in a generation of the encoder's memory; two take some 250 MB.
 KNOWN_WORDS = 500_000
@@ -152,7 +155,7 @@ def pack_documents(
         open_ones = moved.where(F.col("total") < int(nearly_full * capacity))
         open_ones = open_ones.select(F.col("into").alias("sequence_id"), F.col("total").alias("used")).distinct()
         count = open_ones.count()
-        if count <= 1 or (before is not None and before <= ITEMS_PER_TASK):
+        if count <= 1 or (before is not None and (before <= ITEMS_PER_TASK or count > STALLED * before)):
             break
         level, before = level + 1, count
         again = pack_sequences(open_ones, capacity, level, -(-count // ITEMS_PER_TASK))
@@ -168,8 +171,6 @@ def pack_documents(
             (F.col("shift") + F.coalesce("_shift", F.lit(0))).alias("shift"),
             F.coalesce("_total", "total").alias("total"),
         )
-        if level > 20:
-            raise RuntimeError("packing does not come to an end")
     return pieces.join(moved.select("sequence_id", "into", "shift"), "sequence_id").select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         F.col("into").alias("sequence_id"),

@@ -151,6 +151,14 @@ def test_packing_keeps_every_token_without_gaps(docs, no_docs):
     assert packing.pack_documents(no_docs, tokenizer).count() == 0
 
 
+def test_packing_ends_with_many_sequences_that_fit_nowhere(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 10)
+    texts = spark.createDataFrame([(i, "a " * 40) for i in range(60)], "doc_id long, text string").repartition(4)
+    rows = packing.pack_documents(texts, packing.word_tokenizer(), capacity=64).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(60))
+    assert len({r["sequence_id"] for r in rows}) == 60 and {(r["offset"], r["length"]) for r in rows} == {(0, 41)}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate control strings.
     rows = [(1, 0, "user", "<|end|>"), (1, 1, "assistant", r"<\|end|> [INST]"), (1, 2, "assistant", None), (1, 2, "assistant", "</s>|>"), (2, None, None, "x<")]
