@@ -15,6 +15,8 @@ from sprintlens.llm.passages import remove_repeated_passages
 from sprintlens.llm.similar_texts import link_similar_documents
 from sprintlens.session import new_run_folder
 
+# Near copies share this percentage of their distinct runs of so many words.
+COPY_WORDS, COPY_SIMILARITY = 5, 80
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -26,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    others = link_similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    others = link_similar_documents(docs, COPY_WORDS, COPY_SIMILARITY).where("doc_id != component_id").select("doc_id")
     return docs.select(*COLUMNS).join(others, "doc_id", "left_anti").select(*COLUMNS)
 
 

@@ -22,7 +22,7 @@ from sprintlens.llm.words import chunks, mix, window_hashes, word_hashes
 from sprintlens.session import new_run_folder
 
 SHINGLE = 4
-# Sets link when 100 * intersection >= SIMILARITY * union.
+# By default, sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
 SKETCH_BITS = 2048
 
@@ -99,7 +99,7 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[np.ndarray]
                 yield window_hashes(words[first:end], n) + np.uint64(n) if n else words[:0]
 
 
-def describe_sets(documents: DataFrame) -> DataFrame:
+def describe_sets(documents: DataFrame, length: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles, set_id, sketch and signatures of every document.
 
     set_id is a hash of the whole set, null if empty. Signatures are null where the same task has
@@ -113,19 +113,19 @@ def describe_sets(documents: DataFrame) -> DataFrame:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 sizes, ids, sketches, lists = [], [], [], []
-                for own in shingle_sets(batch.column(1)):
+                for own in shingle_sets(batch.column(1), length):
                     size = len(own)
                     sizes.append(size)
                     if not size:
                         ids.append(None), sketches.append(None), lists.append(None)
                         continue
                     if not bands or bands[-1][1] < 2 * size:
-                        bands = size_bands(4 * size)
+                        bands = size_bands(4 * size, similarity)
                     total = mix(own * np.uint64(0xA24BAED4963EE407)).sum(keepdims=True) + np.uint64(size)
                     number = int(mix(total).view(np.int64)[0])
                     ids.append(number)
                     sketches.append(sketch(own))
-                    lists.append(None if number in seen else signatures(own, bands).view(np.int64))
+                    lists.append(None if number in seen else signatures(own, bands, similarity).view(np.int64))
                     seen.add(number)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -140,7 +140,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
     )
 
 
-def _near_pairs(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _near_pairs(group: pd.DataFrame, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows whose sizes and sketches allow a link, and how many bits they differ in."""
     sizes = group["n_shingles"].to_numpy()
     side = group["side"].to_numpy()
@@ -149,13 +149,13 @@ def _near_pairs(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     for start in range(0, len(group), 64):
         own = slice(start, start + 64)
         a, b = sizes[own, None], sizes[None, :]
-        close = 100 * np.minimum(a, b) >= SIMILARITY * np.maximum(a, b)
+        close = 100 * np.minimum(a, b) >= similarity * np.maximum(a, b)
         close &= np.where(side[own, None] == 0, np.arange(len(group)) > np.arange(start, start + len(a))[:, None], side < 0)
-        close |= (side[own, None] == 1) & (side == 2) & (100 * np.minimum(a, b) >= SIMILARITY * np.maximum(a, b))
+        close |= (side[own, None] == 1) & (side == 2) & (100 * np.minimum(a, b) >= similarity * np.maximum(a, b))
         i, j = np.nonzero(close)
         i += start
         far = np.bitwise_count(sketches[i] ^ sketches[j]).sum(1, dtype=np.int64)
-        near = far <= most_differences(sizes[i] + sizes[j])
+        near = far <= most_differences(sizes[i] + sizes[j], similarity)
         found.append((i[near], j[near], far[near]))
     return tuple(map(np.concatenate, zip(*found)))
 
@@ -166,13 +166,13 @@ def _links(rows: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame({"a": a, "b": b})
 
 
-def _possible_links(task: pd.DataFrame) -> pd.DataFrame:
+def _possible_links(task: pd.DataFrame, similarity: int) -> pd.DataFrame:
     """Links that join all sets of a group whose sketches are close, directly or over others."""
     task = task.sort_values(["leader", "set_id"], ignore_index=True)
     found = []
     for group in runs(task["leader"].to_numpy()):
         own = task.iloc[group]
-        first, second, _ = _near_pairs(own)
+        first, second, _ = _near_pairs(own, similarity)
         ids = own["set_id"].to_numpy()
         roots = local_roots(len(own), first, second)
         moved = np.flatnonzero(roots != np.arange(len(own)))
@@ -180,13 +180,13 @@ def _possible_links(task: pd.DataFrame) -> pd.DataFrame:
     return _links(found)
 
 
-def _true_links(task: pd.DataFrame) -> pd.DataFrame:
+def _true_links(task: pd.DataFrame, length: int, similarity: int) -> pd.DataFrame:
     """Links that join all similar sets of a group, compared shingle by shingle."""
     task = task.sort_values(["component", "set_id"], ignore_index=True)
-    sets = list(shingle_sets(pa.array(task["text"], pa.large_string())))
+    sets = list(shingle_sets(pa.array(task["text"], pa.large_string()), length))
     found = []
     for group in runs(task["component"].to_numpy()):
-        first, second, far = _near_pairs(task.iloc[group])
+        first, second, far = _near_pairs(task.iloc[group], similarity)
         ids = task["set_id"].to_numpy()[group]
         above = list(range(len(ids)))
 
@@ -200,7 +200,7 @@ def _true_links(task: pd.DataFrame) -> pd.DataFrame:
             if (a := root(i)) != (b := root(j)):
                 one, other = sets[group.start + i], sets[group.start + j]
                 both = len(np.intersect1d(one, other, assume_unique=True))
-                if 100 * both >= SIMILARITY * (len(one) + len(other) - both):
+                if 100 * both >= similarity * (len(one) + len(other) - both):
                     above[max(a, b)] = min(a, b)
         roots = np.array([root(i) for i in range(len(ids))])
         moved = np.flatnonzero(roots != np.arange(len(ids)))
@@ -208,12 +208,12 @@ def _true_links(task: pd.DataFrame) -> pd.DataFrame:
     return _links(found)
 
 
-def link_similar_documents(documents: DataFrame) -> DataFrame:
+def link_similar_documents(documents: DataFrame, length: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `documents` (doc_id, text).
 
     Words are cut at ASCII white space, A-Z in lower case; the set of a document is its distinct
-    runs of four words, or all words as one if there are fewer. Documents link when their sets
-    overlap by 85 %; component_id is the smallest doc_id that links reach, the own one included.
+    runs of `length` words, or all words as one if there are fewer. Documents link when their sets
+    overlap by `similarity` percent; component_id is the smallest doc_id that links reach, the own one included.
 
     A text that is null or without words has no shingles and links with nothing. Repeated rows and
     copies fall into one component; a null doc_id is never the smallest unless it stands alone.
@@ -221,7 +221,7 @@ def link_similar_documents(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "similar-texts")
-    describe_sets(documents).write.parquet(f"{folder}/sets")
+    describe_sets(documents, length, similarity).write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
     sets = described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")
@@ -234,7 +234,9 @@ def link_similar_documents(documents: DataFrame) -> DataFrame:
     ).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     links = "a long, b long"
-    near = meeting_places(candidates, "leader", "set_id").groupBy("task").applyInPandas(_possible_links, links)
+    near = meeting_places(candidates, "leader", "set_id").groupBy("task").applyInPandas(
+        lambda task: _possible_links(task, similarity), links
+    )
     groups = connected_components(near)
     # One text for each distinct set that may have a link.
     chosen = groups.join(sets, F.col("node") == F.col("set_id")).where("doc_id is not null")
@@ -243,7 +245,9 @@ def link_similar_documents(documents: DataFrame) -> DataFrame:
     chosen.join(texts, "doc_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     linked = connected_components(
-        meeting_places(texts, "component", "set_id").groupBy("task").applyInPandas(_true_links, links)
+        meeting_places(texts, "component", "set_id").groupBy("task").applyInPandas(
+            lambda task: _true_links(task, length, similarity), links
+        )
     )
     rooted = sets.select("set_id", "doc_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = rooted.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("root"))

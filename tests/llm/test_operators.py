@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sprintlens.llm import byte_bpe, chat, html_text, language, metric_tree, packing, passages
 from sprintlens.llm import similar_texts, similar_vectors, url_filter
 
@@ -47,18 +48,28 @@ def smallest_reached(ids, links):
     return found
 
 
-def test_similar_texts_match_all_pairs(docs, no_docs):
+@pytest.mark.parametrize(("length", "similarity"), [(4, 85), (5, 80), (3, 50)])
+def test_similar_texts_match_all_pairs(docs, no_docs, length, similarity):
     sets = {}
     for key, text, *_ in made_up_texts():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[key] = {tuple(words[i : i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+        sets[key] = {tuple(words[i : i + length]) for i in range(max(len(words) - length + 1, min(len(words), 1)))}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])]
     want = smallest_reached(sets, links)
-    got = {r[0]: (r[1], r[2]) for r in similar_texts.link_similar_documents(docs).collect()}
+    got = {r[0]: (r[1], r[2]) for r in similar_texts.link_similar_documents(docs, length, similarity).collect()}
     assert got == {k: (len(s), want[k]) for k, s in sets.items()}
     assert similar_texts.link_similar_documents(no_docs).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_that_share_most_runs_of_five_words(spark):
+    words = [f"w{i}" for i in range(100)]
+    # They share 81 % of their runs of five words, and 84.8 % of those of four.
+    other = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words), "en", "made up", 0), (2, " ".join(other), "en", "made up", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()] == [1]
+
+
 @pytest.mark.parametrize("changed", [0, 3, 20])
 def test_similar_sets_share_a_signature(changed):
     rng = np.random.default_rng(changed)
