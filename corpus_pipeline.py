@@ -27,15 +27,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    others = link_similar_documents(docs, COPY_WORDS, COPY_SIMILARITY).where("doc_id != component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of every group of near copies: that with the smallest id, null ids last.
+
+    Rows are told apart by a hash of id and text, as ids may be null or repeated.
+    """
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("_key"))
+    linked = link_similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), COPY_WORDS, COPY_SIMILARITY)
+    groups = linked.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_key", "copies")).alias("first")
+    folder = new_run_folder(spark, "kept-documents")
+    groups.join(ids, "_key").groupBy("group").agg(first).select("first._key", "first.copies").write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    single = keyed.join(kept.where("copies = 1"), "_key", "left_semi").select(*COLUMNS)
+    repeated = keyed.join(kept.where("copies > 1"), "_key", "left_semi")
+    return single.union(repeated.groupBy("_key").agg(F.min(F.struct(*COLUMNS)).alias("row")).select("row.*"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = remove_repeated_passages(docs, layout=True, keep=("lang", "source"))
-    return left.where("n_removed < n_words").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """Cut passages that an earlier document has; documents of which nothing is left go.
+
+    Documents without an id come in the order of a hash of their text, nearly always after all others.
+    """
+    place = F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+    placed = docs.select(place.alias("doc_id"), "text", "lang", "source", F.col("doc_id").alias("id"))
+    left = remove_repeated_passages(placed, layout=True, keep=("lang", "source", "id")).where("n_removed < n_words")
+    return left.withColumns({"doc_id": F.col("id"), "n_chars": F.length("text").cast("long")}).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

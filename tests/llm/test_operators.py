@@ -70,6 +70,18 @@ def test_corpus_keeps_one_of_texts_that_share_most_runs_of_five_words(spark):
     assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()] == [1]
 
 
+def test_corpus_holds_texts_of_repeated_and_missing_ids_once(spark):
+    # Made-up texts; one passage stands in two documents without an id.
+    one, two, three, four, shared = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcde")
+    rows = [(7, one), (7, one), (None, one), (7, two), (None, three), (None, three), (None, f"{three} end"), (None, f"{four} {shared}"), (None, f"{shared} {two[:60]}")]
+    table = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, table, "")
+    texts = [(r["doc_id"], r["text"].removesuffix(" end")) for r in kept.collect()]
+    assert sorted(texts, key=str) == sorted([(7, one), (7, two), (None, three), rows[7], rows[8]], key=str)
+    left = corpus_pipeline.drop_repeated_passages(spark, kept, "").collect()
+    assert sum(shared in r["text"] for r in left) == 1 and {r["doc_id"] for r in left} == {7, None}
+
+
 @pytest.mark.parametrize("changed", [0, 3, 20])
 def test_similar_sets_share_a_signature(changed):
     rng = np.random.default_rng(changed)
