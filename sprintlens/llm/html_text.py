@@ -3,8 +3,8 @@
 Text that belongs together hangs on the same path of tags. For every path of a page, the length of
 its text and its punctuation are related to how often the path occurs; both are smoothed over the
 page and multiplied. Paths above a threshold mark the content, and the innermost section that holds
-nearly all of it is returned whole, without the parts whose tag or name says that they are no
-article.
+all of it and the main heading is returned whole, without the parts whose tag or name says that they
+are no article. If that section is part of an article element, the whole element is returned.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Paths count as content from this part of the page's mean score on.
 THRESHOLD = 0.5
-# Part of the content's score that the chosen section must hold.
-COVERAGE = 0.8
 SMOOTHING = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 
 _TOKEN = re.compile(
@@ -30,7 +28,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.I | re.S,
 )
-_NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span"
     " strike strong sub sup time tt u var wbr".split()
@@ -45,6 +43,11 @@ _APART_NAMES = frozenset(
     " respond share sharing social related newsletter subscribe popup modal widget toolbar disclaimer"
     " complementary contentinfo search".split()
 )
+# Words that only say where such a part stands or what it consists of.
+_BESIDE = frozenset(
+    "site page main top bottom left right global primary secondary"
+    " area bar block box buttons items links list posts section slot".split()
+)
 # An opening tag that ends the open element of the same group.
 _CLOSES = {x: {"p"} for x in "p div ul ol table h1 h2 h3 h4 h5 h6 article section pre blockquote form hr".split()}
 _CLOSES |= {"li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -53,15 +56,21 @@ _LIMITS = frozenset("table ul ol dl article section div body".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
+def _names_apart(name: str) -> bool:
+    """Whether a whole class name, id or role means a part beside the article: `site-footer`, not `with-sidebar`."""
+    words = {x for x in re.split(r"[_-]+", name) if x}
+    return not words.isdisjoint(_APART_NAMES) and words <= _APART_NAMES | _BESIDE
+
+
 def _is_apart(tag: str, attributes: str) -> bool:
     if tag in _APART:
         return True
     if attributes and ("=" in attributes or "hidden" in attributes):
-        for name, *values in _NAMES.findall(attributes):
+        for name, *values in _ATTRIBUTE.findall(attributes):
             value = "".join(values).lower()
             if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
                 return True
-            if name.lower() in ("class", "id", "role") and _APART_NAMES.intersection(re.split(r"[\s_-]+", value)):
+            if name.lower() in ("class", "id", "role") and any(map(_names_apart, value.split())):
                 return True
     return False
 
@@ -133,6 +142,7 @@ def main_text(page: str) -> str:
     score = smooth((np.bincount(which, sizes) / often)[which]) * smooth((np.bincount(which, signs + 1) / often)[which])
     by_path = np.bincount(which, score) / often
     content = np.where(by_path[which] >= THRESHOLD * score.mean(), sizes, 0.0)
+    content = np.where(["h1" in tags for tags, *_ in blocks], sizes, content)
     held: dict[int, float] = {}
     depth: dict[int, int] = {0: -1}
     for (tags, numbers, _), weight in zip(blocks, content):
@@ -140,8 +150,11 @@ def main_text(page: str) -> str:
             if tag in _SECTIONS:
                 held[number] = held.get(number, 0.0) + weight
                 depth[number] = i
-    enough = [n for n, x in held.items() if x >= COVERAGE * content.sum()]
+    enough = [n for n, x in held.items() if x >= content.sum()]
     section = max(enough, key=depth.__getitem__, default=0)
+    tags, numbers, _ = next(x for x in blocks if not section or section in x[1])
+    around = [n for tag, n in zip(tags, numbers[: depth[section] + 1]) if tag in ("article", "main")]
+    section = around[-1] if around else section
     return " ".join(text for _, numbers, text in blocks if not section or section in numbers)
 
 

@@ -82,6 +82,13 @@ def test_corpus_holds_texts_of_repeated_and_missing_ids_once(spark):
     assert sum(shared in r["text"] for r in left) == 1 and {r["doc_id"] for r in left} == {7, None}
 
 
+def test_unrelated_sets_seldom_share_a_signature():
+    rng = np.random.default_rng(7)
+    bands = similar_texts.size_bands(2000, 80)
+    found = [similar_texts.signatures(np.unique(rng.integers(0, 2**64, 286, np.uint64)), bands, 80) for _ in range(300)]
+    assert np.unique(np.concatenate(found), return_counts=True)[1].max() < 10
+
+
 @pytest.mark.parametrize("changed", [0, 3, 20])
 def test_similar_sets_share_a_signature(changed):
     rng = np.random.default_rng(changed)
@@ -218,6 +225,18 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text("") == "" and html_text.main_text("plain  text") == "plain text"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_is_the_whole_article(tag):
+    # A made-up page whose article has a heading and a short lead beside its long body.
+    body = "".join(f"<p>Paragraph {i}, which is long enough, tells more of the story; it goes on.</p>" for i in range(20))
+    page = (
+        f'<body><div class="site-footer">Imprint</div><div>Up</div><{tag} class="content with-sidebar" style="overflow:hidden" data-id="menu">'
+        f'<h1>Head</h1><div class="lead">A lead.</div><div class="body">{body}</div></{tag}><div hidden>Secret</div></body>'
+    )
+    text = html_text.main_text(page)
+    assert text.startswith("Head A lead. Paragraph 0,") and text.endswith("it goes on.") and text.count("Paragraph") == 20
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1?q", "http://a.example.com/en/", "https://x.net/es/1", "https://x.net", "no url", None, "http://notcom/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
