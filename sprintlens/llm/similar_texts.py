@@ -25,6 +25,9 @@ SHINGLE = 4
 # By default, sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
 SKETCH_BITS = 2048
+# Below this similarity, parts hold so few shingles that many are empty, and a selection of empty parts
+# is a signature that unrelated sets share. Narrower bands and more spare partitions prevent that.
+LOOSE = 85
 
 
 def most_differences(sizes: np.ndarray | int, similarity: int = SIMILARITY) -> np.ndarray | int:
@@ -35,8 +38,9 @@ def most_differences(sizes: np.ndarray | int, similarity: int = SIMILARITY) -> n
 def size_bands(most: int, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
     """First and last size of every band up to size `most`. Similar sets are in the same or the next."""
     bands, first = [], 1
+    step = 100 * similarity if similarity < LOOSE else similarity**2
     while first <= most:
-        last = max(first, first * 10_000 // similarity**2)
+        last = max(first, first * 10_000 // step)
         bands.append((first, last))
         first = last + 1
     return bands
@@ -60,7 +64,7 @@ def signatures(shingles: np.ndarray, bands: list[tuple[int, int]], similarity: i
         # One difference may fall into a partition and still leave a selection of its parts whole.
         # `spare` more partitions than needed allow to leave out those with an empty selection.
         needed = k // 2 + 1
-        spare = needed // 10
+        spare = needed // (4 if similarity < LOOSE else 10)
         partitions, parts = needed + spare, 3 if k < 12 else 2
         cells = partitions * parts
         edges = (np.arange(1, cells, dtype=np.uint64) << np.uint64(32)) // np.uint64(cells) << np.uint64(32)
@@ -119,7 +123,7 @@ def describe_sets(documents: DataFrame, length: int = SHINGLE, similarity: int =
                     if not size:
                         ids.append(None), sketches.append(None), lists.append(None)
                         continue
-                    if not bands or bands[-1][1] < 2 * size:
+                    if not bands or bands[-1][1] < 4 * size:
                         bands = size_bands(4 * size, similarity)
                     total = mix(own * np.uint64(0xA24BAED4963EE407)).sum(keepdims=True) + np.uint64(size)
                     number = int(mix(total).view(np.int64)[0])
