@@ -2,17 +2,17 @@
 
 In every pass, vectors are sorted by label and by a string of random sign projections, so that close
 vectors tend to stand close; each is compared with a bounded number of those after it. Pairs found
-in any pass are joined. The more vectors share a label, the more passes are made.
+in any pass are joined. The more vectors share a label, and the more alike they are, the more passes
+are made.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.functions.frames import number_rows
@@ -26,16 +26,42 @@ NEIGHBOURS, ROWS = 128, 2048
 # Chance that no pass finds a pair that is just similar enough.
 MISSED = 1e-4
 PROJECTIONS = 62
+# Vectors of a label that show how crowded it is.
+SAMPLE = 512
 
 
-def passes_needed(most: int, threshold: float = THRESHOLD) -> int:
-    """Passes for labels of up to `most` vectors.
+def passes_needed(sample: np.ndarray, most: int) -> int:
+    """Passes for a label of `most` vectors, of which `sample` holds some as rows of length 1.
 
-    A pair is surely found when its strings agree until fewer than NEIGHBOURS others do so.
+    A pair is surely found when its strings agree until fewer than NEIGHBOURS others do so. How soon
+    that is depends on the angles between the others. Those that are close enough to link do not
+    count: a pair among them is also joined over them.
     """
-    bits = max(0.0, math.log2(max(most, 1) * 2 / NEIGHBOURS))
-    found = (1 - math.acos(threshold) / math.pi) ** bits
-    return 1 if found > 1 - MISSED else math.ceil(math.log(MISSED) / math.log(1 - found))
+    cosines = np.clip(sample @ sample.T, -1, 1)
+    agree = np.where(cosines < THRESHOLD, 1 - np.arccos(cosines) / np.pi, 0)
+    bits, crowd = np.zeros(len(sample)), (agree > 0).astype(float)
+    for _ in range(PROJECTIONS):
+        bits += 2 * most * crowd.mean(1) > NEIGHBOURS
+        crowd *= agree
+    missed = 1 - (1 - np.arccos(THRESHOLD) / np.pi) ** bits
+    passes = 1
+    while (missed**passes).mean() > MISSED:
+        passes += 1
+    return passes
+
+
+def most_passes(vectors: DataFrame) -> int:
+    """Passes that the most crowded label of `vectors` (h, label, embedding) needs."""
+    kind = [F.col("label"), F.size("embedding").alias("n")]
+    large = vectors.groupBy(*kind).agg(F.count("*").alias("most")).where(F.col("most") * 2 > NEIGHBOURS)
+    place = F.row_number().over(Window.partitionBy("label", "n").orderBy("h"))
+    sample = vectors.select(*kind, "h", "embedding").withColumn("place", place).where(F.col("place") <= SAMPLE)
+
+    def count(own: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"passes": [passes_needed(unit_rows(own["embedding"]), int(own["most"].iloc[0]))]})
+
+    found = sample.join(large, ["label", "n"]).groupBy("label", "n").applyInPandas(count, "passes long")
+    return found.agg(F.max("passes")).first()[0] or 1
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -123,8 +149,7 @@ def link_similar_vectors(vectors: DataFrame) -> DataFrame:
     )
     same.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    keys = _sorting_keys(distinct, passes_needed(most))
+    keys = _sorting_keys(distinct, most_passes(distinct))
     order = [F.col(x) for x in ("pass", "label", "n", "key", "vec_id")]
     placed = number_rows(keys, order, "position", "long")
     block, place = F.floor(F.col("position") / ROWS), F.col("position") % ROWS

@@ -141,6 +141,18 @@ def test_similar_vectors_match_all_pairs(spark):
     assert similar_vectors.link_similar_vectors(table.limit(0)).count() == 0
 
 
+def test_similar_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(11)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = unit(np.eye(64)[0] * 0.85**0.5 + 0.15**0.5 * unit(rng.standard_normal((4000, 64))))
+    rows = np.concatenate([rows, unit(rows[:1000] + 0.38 * unit(rng.standard_normal((1000, 64))))])
+    first, second = np.nonzero(np.triu(rows @ rows.T >= 0.93, 1))
+    want = similar_vectors.local_roots(len(rows), first, second)
+    table = spark.createDataFrame([(i, x, 1) for i, x in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["component_id"] for r in similar_vectors.link_similar_vectors(table).collect()}
+    assert len(first) > 500 and [got[i] for i in range(len(rows))] == want.tolist()
+
+
 def test_top_products_match_all_scores(spark):
     rows, table = vectors(spark)
     points = {k: np.floor(1024 * np.array(v)).astype(int) for k, v, _ in rows if v and all(x is not None and np.isfinite(x) for x in v)}
