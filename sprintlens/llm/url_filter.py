@@ -126,7 +126,15 @@ HOST_RULES = [
 ]
 
 
+def labels_of_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """`labels` (doc_id, toxic) by page: the last part of an address is the number of its document."""
+    number = F.regexp_extract(host_and_path(pages["url"])[1], r"/(\d+)(?:\.\w+)?/?$", 1).try_cast("long")
+    numbered = pages.select("page_id", number.alias("doc_id"))
+    return numbered.join(labels, "doc_id").select(F.col("page_id").alias("doc_id"), "toxic")
+
+
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to keep each page of the crawl, by HOST_RULES and the labels of the corpus."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    return judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), labels, HOST_RULES)
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    return judge_urls(pages, labels_of_pages(pages, labels), HOST_RULES)

@@ -259,3 +259,13 @@ def test_url_rules(spark):
         (2, "x.net", "/es/1", "net/es/", "block"), (3, "x.net", "", None, "allow"), (4, "", "", None, "allow"),
         (5, "", "", None, "allow"), (6, "notcom", "/", None, "allow"),
     ]
+
+
+def test_url_rules_are_mined_from_labels_of_the_pages_own_documents(spark, tmp_path):
+    # Made-up addresses: toxic documents stand on hosts named casino.
+    pages = [(i, f"https://{'casino' if i % 2 else 'news'}.example.org/en/{100 + i}{['', '.html', '/?page=2'][i % 3]}") for i in range(60)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(100 + i, i % 2) for i in range(40)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: "block" if i % 2 else "allow" for i in range(60)}
