@@ -103,7 +103,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     texts = formatted.select(
         "conv_id",
         joined(F.col("segments")).alias("formatted"),
-        unescape(joined(F.filter("segments", lambda x: x["trained"]))).alias("loss"),
+        # Unescaped one by one: at the seam of two texts, a control string may seem to stand.
+        F.array_join(F.transform(F.filter("segments", lambda x: x["trained"]), lambda x: unescape(x["text"])), "").alias("loss"),
     )
     read = texts.select("*", read_turns(F.col("formatted")).alias("turns"))
     line = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
