@@ -2,15 +2,14 @@
 
 A load is one uploaded file, registered in the manifest (upload_batches) with its kind, target
 sprint and export day. Loads apply in load_id order; a load for an unknown sprint is rejected
-whole. The daily job applies every load the store has not seen yet and publishes the next
-subtask, story and burndown tables together.
+whole. The daily job applies every load that its tables lack yet and publishes the next subtask,
+story and burndown tables together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +21,8 @@ from sprintlens.functions.frames import spread
 from sprintlens.operators.actuals import distinct_points
 from sprintlens.session import new_run_folder
 from sprintlens.sources import csv_exports
+from sprintlens.sources.results import latest_run, next_run, writer_to
 from sprintlens.sources.tables import Tables
-from sprintlens.store import VersionedStore
-
-LOAD_COLUMNS = ["load_id", "kind", "sprint_id", "file_name", "uploaded_at", "as_of"]
 
 
 def _now() -> dt.datetime:
@@ -126,11 +123,6 @@ class LoadBatch:
                 self.known.select("load_id"), "load_id", "left_semi")
         return self._accepted(self.subtasks_classified, ingest.SUBTASK_ROW_COLUMNS)
 
-    def staged(self) -> list[str]:
-        """Names of the classified tables written so far."""
-        return [f"classified_{'stories' if k == S.STORY_KIND else 'subtasks'}"
-                for k in self._classified] if self._stage else []
-
     def _accepted(self, classified: DataFrame, columns: list[str]) -> DataFrame:
         return (
             classified.where(F.col("reason").isNull())
@@ -158,15 +150,11 @@ class LoadBatch:
 
 
 def _staged(
-    spark: SparkSession, t: Tables, job: str, store_root: str | None
-) -> tuple[VersionedStore, LoadBatch, Callable[[str, DataFrame], DataFrame]]:
-    """A store for one run of `job` and the whole manifest's batch, classified once into it."""
-    store = VersionedStore(spark, store_root or new_run_folder(spark, job))
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        return store.stage(1, name, df)
-
-    return store, LoadBatch(t, t.loads(), t.sprints(), stage), stage
+    spark: SparkSession, t: Tables, job: str, folder: str | None
+) -> tuple[LoadBatch, Callable[[str, DataFrame], DataFrame]]:
+    """The whole manifest's batch, and what writes the tables of one run of `job`."""
+    stage = writer_to(spark, folder or new_run_folder(spark, job))
+    return LoadBatch(t, t.loads(), t.sprints(), stage), stage
 
 
 def upsert_stories(
@@ -175,20 +163,16 @@ def upsert_stories(
 ) -> DataFrame:
     """Merge every story load of a known sprint into the story table."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "upsert_stories", store_root)
-    table = stage("stories", merge.upsert_stories(t.stories(), batch.stories, job_time or _now()))
-    store.commit(1, batch.staged() + ["stories"], watermark=1)
-    return table
+    batch, stage = _staged(spark, t, "upsert_stories", store_root)
+    return stage("stories", merge.upsert_stories(t.stories(), batch.stories, job_time or _now()))
 
 
 def upsert_subtasks(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge every subtask load of a known sprint into the subtask table."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "upsert_subtasks", store_root)
-    table = stage("subtasks", merge.upsert_subtasks(
+    batch, stage = _staged(spark, t, "upsert_subtasks", store_root)
+    return stage("subtasks", merge.upsert_subtasks(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks))
-    store.commit(1, batch.staged() + ["subtasks"], watermark=1)
-    return table
 
 
 def rebuild_store_from_exports(
@@ -197,33 +181,28 @@ def rebuild_store_from_exports(
 ) -> DataFrame:
     """Rebuild stories and subtasks from the export history alone, starting empty."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "rebuild_store_from_exports", store_root)
+    batch, stage = _staged(spark, t, "rebuild_store_from_exports", store_root)
     subtasks = stage("subtasks", merge.upsert_subtasks(
         merge.empty_like(spark, merge.SUBTASK_DDL), batch.subtasks))
     stage("stories", merge.upsert_stories(
         merge.empty_like(spark, merge.STORY_DDL), batch.stories, job_time or _now()))
     stage("rejected_rows", batch.rejected())
-    store.commit(1, batch.staged() + ["subtasks", "stories", "rejected_rows"], watermark=1)
     return subtasks
 
 
 def load_summary(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Rows read, accepted and rejected and keys created or updated, per registered load."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "load_summary", store_root)
-    report = stage("load_summary", batch.summary(t.stories(), t.subtasks()))
-    store.commit(1, batch.staged() + ["load_summary"], watermark=1)
-    return report
+    batch, stage = _staged(spark, t, "load_summary", store_root)
+    return stage("load_summary", batch.summary(t.stories(), t.subtasks()))
 
 
 def kpi_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Each sprint's hour totals right after every subtask load of it is merged."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "kpi_history", store_root)
-    report = stage("kpi_history", history.kpi_timeline(
+    batch, stage = _staged(spark, t, "kpi_history", store_root)
+    return stage("kpi_history", history.kpi_timeline(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
-    store.commit(1, batch.staged() + ["kpi_history"], watermark=1)
-    return report
 
 
 def burndown_backfill(
@@ -235,7 +214,7 @@ def burndown_backfill(
     starts from files rather than recomputing the merge for each of its uses.
     """
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "burndown_backfill", store_root)
+    batch, stage = _staged(spark, t, "burndown_backfill", store_root)
     timeline = stage("kpi_history", history.kpi_timeline(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
     table, clashes = history.burndown_backfill(
@@ -243,53 +222,9 @@ def burndown_backfill(
     )
     written = stage("burndown", table)
     stage("rejected_points", clashes)
-    store.commit(1, batch.staged() + ["kpi_history", "burndown", "rejected_points"], watermark=1)
     return written
 
 
-@dataclass(frozen=True)
-class NextVersion:
-    """What a load job applies next, and to which version of the store."""
-
-    version: int
-    since: int  # smallest load_id that is new to the store
-    start: dict | None  # commit to start from; None: the base tables
-    loads: DataFrame
-    between: tuple[int, int]
-    watermark: int
-
-
-def next_version(store: VersionedStore, manifest: DataFrame) -> NextVersion | None:
-    """Plan the loads of `manifest` that `store` has not applied; None when there are none.
-
-    New loads above all applied ones go on top of the latest version. A late load, registered below
-    one that was applied already, is put in its place: the loads from there on are applied again,
-    on top of the last version that has none of them. The version publishes `applied_loads`.
-    """
-    latest = store.latest()
-    manifest = manifest.select(*LOAD_COLUMNS)
-    applied = store.read_commit("applied_loads", latest) if latest else manifest.limit(0)
-    fresh = manifest.join(applied.select("load_id"), "load_id", "left_anti").select(*LOAD_COLUMNS)
-    since, last = fresh.agg(F.min("load_id"), F.max("load_id")).first()
-    if since is None:
-        return None
-    version, start, loads = last, latest, fresh
-    if latest:
-        version = max(last, latest["version"] + 1)
-        if since <= latest["watermark"]:
-            last = max(last, latest["watermark"])
-            start = store.latest_before(since)
-            loads = applied.unionByName(fresh)
-            if start:
-                kept = store.read_commit("applied_loads", start)
-                loads = loads.join(kept.select("load_id"), "load_id", "left_anti").select(*LOAD_COLUMNS)
-    loads = store.stage(version, "new_loads", loads)
-    applied = store.read_commit("applied_loads", start).unionByName(loads) if start else loads
-    store.stage(version, "applied_loads", applied)
-    first = loads.agg(F.min("load_id")).first()[0]
-    return NextVersion(version, since, start, loads, (first, last), last)
-
-
 def run_daily_load(
     spark: SparkSession,
     base_dir: str,
@@ -298,33 +233,29 @@ def run_daily_load(
     job_time: dt.datetime | None = None,
     exports: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Apply every manifest row the store has not applied yet, then publish the next version.
-
-    The store at `store_root` starts from the tables in `base_dir` and remembers the loads it has
-    applied, so running the job again, or retrying it after a failure, changes nothing. Loads that
-    arrive late are put in their place (see `next_version`). `exports` gives the raw rows of each
-    kind, by default those of the export tables. Published tables: subtasks, stories, burndown,
-    applied_loads, and, for the loads this version applied, new_loads, rejected_rows (quarantine),
-    rejected_points (date clashes, hours beyond the column), load_summary and kpi_history.
+    """Apply every manifest row that the tables in `store_root` lack, then publish new ones.
+
+    The first run starts from the tables in `base_dir`. Each run lists the loads it holds, so running
+    the job again, or retrying it after a failure, changes nothing. Loads that arrive late are put in
+    their place (see `next_run`). `exports` gives the raw rows of each kind, by default those of the
+    export tables. Published tables: subtasks, stories, burndown, and, for the loads of this run,
+    new_loads, rejected_rows (quarantine), rejected_points (date clashes, hours beyond the column),
+    load_summary and kpi_history.
     """
     t = Tables(spark, base_dir)
-    store = VersionedStore(spark, store_root)
-    todo = next_version(store, t.loads() if manifest is None else manifest)
-    start = todo.start if todo else store.latest()
+    todo = next_run(spark, store_root, t.loads() if manifest is None else manifest)
+    start = todo.start if todo else latest_run(spark, store_root)
     if start is None:
         subtasks = merge.distinct_subtasks(t.subtasks())
         stories = t.stories()
         points = distinct_points(t.burndown())
     else:
         subtasks, stories, points = (
-            store.read_commit(name, start) for name in ("subtasks", "stories", "burndown"))
+            spark.read.parquet(f"{store_root}/{start}/{name}") for name in ("subtasks", "stories", "burndown"))
     if todo is None:
         return {"subtasks": subtasks, "stories": stories, "burndown": points}
     sprints = t.sprints()
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        return store.stage(todo.version, name, df)
-
+    stage = writer_to(spark, f"{store_root}/{todo.name}")
     batch = LoadBatch(t, todo.loads, sprints, stage, exports, todo.between)
     written = {
         "subtasks": stage("subtasks", merge.upsert_subtasks(subtasks, batch.subtasks)),
@@ -342,10 +273,7 @@ def run_daily_load(
     )
     written["burndown"] = stage("burndown", next_points)
     stage("rejected_points", clashes)
-    store.commit(todo.version, batch.staged() + [
-        "subtasks", "stories", "burndown", "rejected_rows", "rejected_points", "load_summary",
-        "kpi_history", "new_loads", "applied_loads",
-    ], watermark=todo.watermark, since=todo.since)
+    todo.publish(store_root)
     return written
 
 
@@ -381,20 +309,17 @@ def load_export_files(
     unknown sprint). Files apply in file_id order, and files applied before are left out.
     """
     t = Tables(spark, base_dir)
-    store = VersionedStore(spark, store_root or new_run_folder(spark, "load_export_files"))
+    root = store_root or new_run_folder(spark, "load_export_files")
     files = t.export_files()
-    todo = next_version(store, files.select(
+    todo = next_run(spark, root, files.select(
         F.col("file_id").alias("load_id"), "kind", "sprint_id", "file_name", "uploaded_at",
         utc_date("uploaded_at").alias("as_of")))
-    start = todo.start if todo else store.latest()
-    subtasks = store.read_commit("subtasks", start) if start else merge.distinct_subtasks(t.subtasks())
-    stories = store.read_commit("stories", start) if start else t.stories()
+    start = todo.start if todo else latest_run(spark, root)
+    subtasks = spark.read.parquet(f"{root}/{start}/subtasks") if start else merge.distinct_subtasks(t.subtasks())
+    stories = spark.read.parquet(f"{root}/{start}/stories") if start else t.stories()
     if todo is None:
         return subtasks
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        return store.stage(todo.version, name, df)
-
+    stage = writer_to(spark, f"{root}/{todo.name}")
     exports = {
         kind: csv_exports.export_text_rows(files.where(
             (F.col("kind") == kind) & F.col("file_id").between(*todo.between)), kind)
@@ -407,41 +332,33 @@ def load_export_files(
     stage("rejected_rows", batch.rejected().join(names, "load_id").withColumnRenamed("load_id", "file_id"))
     stage("rejected_files", todo.loads.join(batch.known.select("load_id"), "load_id", "left_anti").select(
         F.col("load_id").alias("file_id"), "file_name", "sprint_id", F.lit(ingest.UNKNOWN_SPRINT).alias("reason")))
-    store.commit(todo.version, batch.staged() + [
-        "subtasks", "stories", "rejected_rows", "rejected_files", "new_loads", "applied_loads",
-    ], watermark=todo.watermark, since=todo.since)
+    todo.publish(root)
     return written
 
 
 def subtask_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Every version of every subtask in the export history, with the loads between which it held."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "subtask_history", store_root)
-    table = stage("subtask_history", history.subtask_history(batch.subtasks, batch.subtask_loads()))
-    store.commit(1, batch.staged() + ["subtask_history"], watermark=1)
-    return table
+    batch, stage = _staged(spark, t, "subtask_history", store_root)
+    return stage("subtask_history", history.subtask_history(batch.subtasks, batch.subtask_loads()))
 
 
 def pending_changes(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Why the pending hours of a sprint moved with each of its loads."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "pending_changes", store_root)
+    batch, stage = _staged(spark, t, "pending_changes", store_root)
     subtasks, loads = merge.distinct_subtasks(t.subtasks()), batch.subtask_loads()
-    report = stage("pending_changes", history.pending_changes(
+    return stage("pending_changes", history.pending_changes(
         subtasks, batch.subtasks, loads, history.kpi_timeline(subtasks, batch.subtasks, loads)))
-    store.commit(1, batch.staged() + ["pending_changes"], watermark=1)
-    return report
 
 
 def vanished_subtasks(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Subtasks that still count after all loads but are missing from their sprint's latest export."""
     t = Tables(spark, base_dir)
-    store, batch, stage = _staged(spark, t, "vanished_subtasks", store_root)
+    batch, stage = _staged(spark, t, "vanished_subtasks", store_root)
     merged = merge.upsert_subtasks(merge.distinct_subtasks(t.subtasks()), batch.subtasks)
-    report = stage("vanished_subtasks", history.vanished_subtasks(
+    return stage("vanished_subtasks", history.vanished_subtasks(
         merged, batch.subtasks, batch.subtask_loads()))
-    store.commit(1, batch.staged() + ["vanished_subtasks"], watermark=1)
-    return report
 
 
 def daily_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:

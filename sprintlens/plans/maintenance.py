@@ -1,8 +1,7 @@
 """Store maintenance jobs: toggles, holidays, new sprints, burndown upkeep, validation, purge.
 
-Each job computes the next version of the tables it changes and publishes it in a versioned
-store (by default a fresh folder under the session's shared root), then returns the result read
-back from what it wrote.
+Each job computes the tables it changes and writes them whole into a folder (by default a fresh one
+under the session's shared root), then returns the result read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from sprintlens.plans.reports import (
     KPIS_CTE, REPORT_DATE, WORKING_DAYS_CTE,
 )
 from sprintlens.session import new_run_folder
+from sprintlens.sources.results import write_tables
 from sprintlens.sources.tables import Tables
-from sprintlens.store import write_version
 
 # Sprints that both start and end before this date are removed by the purge job.
 PURGE_CUTOFF = dt.date(2024, 7, 1)
@@ -31,7 +30,7 @@ def _root(spark: SparkSession, job: str, store_root: str | None) -> str:
 def set_done(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the manual done toggles; returns (subtask_id, done_manual)."""
     t = Tables(spark, base_dir)
-    out = write_version(spark, _root(spark, "set_done", store_root),
+    out = write_tables(spark, _root(spark, "set_done", store_root),
                         {"subtasks": flags.set_done(t.subtasks(), t.flag_changes())})
     return out["subtasks"].select("subtask_id", "done_manual").dropDuplicates(["subtask_id"])
 
@@ -39,7 +38,7 @@ def set_done(spark: SparkSession, base_dir: str, store_root: str | None = None)
 def set_hidden(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the hide and unhide toggles; returns (subtask_id, hidden)."""
     t = Tables(spark, base_dir)
-    out = write_version(spark, _root(spark, "set_hidden", store_root),
+    out = write_tables(spark, _root(spark, "set_hidden", store_root),
                         {"subtasks": flags.set_hidden(t.subtasks(), t.flag_changes())})
     return out["subtasks"].select("subtask_id", "hidden").dropDuplicates(["subtask_id"])
 
@@ -50,7 +49,7 @@ def apply_flag_changes(
     """Apply the whole toggle feed and report each subtask's flags, visibility and done state."""
     t = Tables(spark, base_dir)
     updated = flags.apply_flag_changes(t.subtasks(), t.flag_changes())
-    out = write_version(spark, _root(spark, "apply_flag_changes", store_root),
+    out = write_tables(spark, _root(spark, "apply_flag_changes", store_root),
                         {"subtasks": updated.drop("visible", "done")})
     written = out["subtasks"].withColumn("visible", is_visible("hidden")).withColumn("done", is_done())
     return flags.flag_state(written)
@@ -60,7 +59,7 @@ def add_holidays(spark: SparkSession, base_dir: str, store_root: str | None = No
     """Build the keyed holiday calendar (one row per date) from the holiday list."""
     t = Tables(spark, base_dir)
     empty = t.holidays().limit(0)
-    out = write_version(spark, _root(spark, "add_holidays", store_root),
+    out = write_tables(spark, _root(spark, "add_holidays", store_root),
                         {"holidays": admin.add_holidays(empty, t.holidays())})
     return out["holidays"]
 
@@ -73,7 +72,7 @@ def add_sprints(
     t = Tables(spark, base_dir)
     when = job_time or dt.datetime.now(dt.timezone.utc)
     table, created = admin.add_sprints(t.sprints(), t.sprint_requests(), when)
-    out = write_version(spark, _root(spark, "add_sprints", store_root),
+    out = write_tables(spark, _root(spark, "add_sprints", store_root),
                         {"sprints": table, "created": created})
     return out["created"]
 
@@ -85,7 +84,7 @@ def init_actuals(spark: SparkSession, base_dir: str, store_root: str | None = No
         t.burndown(), metrics.sprint_kpis(t.sprints(), t.subtasks()),
         calendar.working_days(t.sprints(), t.holidays()),
     )
-    out = write_version(spark, _root(spark, "init_actuals", store_root), {"burndown": table})
+    out = write_tables(spark, _root(spark, "init_actuals", store_root), {"burndown": table})
     return out["burndown"]
 
 
@@ -99,7 +98,7 @@ def record_burndown_today(
         t.burndown(), metrics.sprint_kpis(t.sprints(), t.subtasks()),
         calendar.working_days(t.sprints(), t.holidays()), as_of,
     )
-    out = write_version(spark, _root(spark, "record_burndown_today", store_root),
+    out = write_tables(spark, _root(spark, "record_burndown_today", store_root),
                         {"burndown": table, "rejected_points": rejected})
     return out["burndown"]
 
@@ -110,7 +109,7 @@ def edit_actuals(spark: SparkSession, base_dir: str, store_root: str | None = No
     table, rejected = actuals.edit_actuals(
         t.burndown(), calendar.working_days(t.sprints(), t.holidays()), t.actual_edits()
     )
-    out = write_version(spark, _root(spark, "edit_actuals", store_root),
+    out = write_tables(spark, _root(spark, "edit_actuals", store_root),
                         {"burndown": table, "rejected_edits": rejected})
     return out["burndown"]
 
@@ -119,7 +118,7 @@ def repair_actuals(spark: SparkSession, base_dir: str, store_root: str | None =
     """Renumber the recorded burndown points onto the current calendar by their date."""
     t = Tables(spark, base_dir)
     table, removed = actuals.repair_actuals(t.burndown(), calendar.working_days(t.sprints(), t.holidays()))
-    out = write_version(spark, _root(spark, "repair_actuals", store_root),
+    out = write_tables(spark, _root(spark, "repair_actuals", store_root),
                         {"burndown": table, "removed_points": removed})
     return out["burndown"]
 
@@ -150,7 +149,7 @@ def purge_sprints(
         "burndown_points": t.burndown(),
     }
     kept, report = admin.purge_sprints(tables, admin.sprints_ended_before(t.sprints(), cutoff))
-    out = write_version(spark, _root(spark, "purge_sprints", store_root), {**kept, "report": report})
+    out = write_tables(spark, _root(spark, "purge_sprints", store_root), {**kept, "report": report})
     return out["report"]
 
 

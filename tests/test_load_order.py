@@ -12,7 +12,7 @@ import pytest
 from conftest import normalized, write_tables
 from sprintlens import schemas as S
 from sprintlens.plans import loads, maintenance, reports
-from sprintlens.store import VersionedStore
+from sprintlens.sources.results import LOAD_DDL, applied_loads, latest_table, next_run
 from sprintlens.streaming.daily_load_stream import daily_load_stream
 
 D = dt.date
@@ -72,6 +72,10 @@ def contents(tables):
     return {name: normalized(tables[name].drop("updated_at").collect()) for name in ("subtasks", "stories", "burndown")}
 
 
+def count_runs(spark, root):
+    return applied_loads(spark, root).select("run").distinct().count()
+
+
 def manifest_of(spark, *ids):
     return spark.createDataFrame([row for row in LOADS if row[0] in ids], S.TABLE_DDL[S.LOADS])
 
@@ -82,22 +86,25 @@ def test_late_loads_are_put_in_their_place(spark, base, at_once, tmp_path, order
     for ids in order:
         got = loads.run_daily_load(spark, base, root, manifest_of(spark, *ids))
     assert contents(got) == at_once
-    versions = len(VersionedStore(spark, root).commits())
+    runs = count_runs(spark, root)
     again = loads.run_daily_load(spark, base, root)
     assert contents(again) == at_once
-    assert len(VersionedStore(spark, root).commits()) == versions == len(order)
+    assert count_runs(spark, root) == runs == len(order)
 
 
-def test_a_version_missing_an_earlier_load_is_not_built_upon(spark, tmp_path):
-    root = str(tmp_path / "s")
-    for version, watermark, since in [(1, 1, 1), (3, 3, 3), (4, 3, 0), (5, 6, 6)]:
-        store = VersionedStore(spark, root)
-        store.stage(version, "t", spark.range(version))
-        store.commit(version, ["t"], watermark, since)
-    assert store.latest_before(7)["version"] == 5
-    assert store.latest_before(5)["version"] == 4
-    assert store.latest_before(2) is None  # version 1 lacks load 0
-    assert store.read("t", 3).count() == 3
+def test_a_run_that_lacks_an_earlier_load_is_not_built_upon(spark, tmp_path):
+    root, names = str(tmp_path / "s"), []
+    load = lambda i: (i, S.SUBTASK_KIND, "S1", f"{i}.csv", T0, D(2025, 11, 3))
+    # Loads that arrive together, the run whose tables they go on, and the loads then applied.
+    for ids, start, applied in [((2, 4), None, [2, 4]), ((6,), 0, [6]), ((5,), 0, [5, 6]), ((7,), 2, [7]), ((1,), None, [1, 2, 4, 5, 6, 7]), ((2, 7), None, None)]:
+        todo = next_run(spark, root, spark.createDataFrame([load(i) for i in ids], LOAD_DDL))
+        if applied is None:
+            assert todo is None
+            continue
+        assert todo.start == (None if start is None else names[start])
+        assert sorted(r.load_id for r in todo.loads.collect()) == applied and todo.between == (applied[0], applied[-1])
+        todo.publish(root)
+        names.append(todo.name)
 
 
 @pytest.mark.parametrize("parts", [0, 1, 3])
@@ -155,13 +162,13 @@ def test_uploaded_texts_are_merged(spark, tmp_path):
     new = {r["name"]: (r.owner, r.hours, r.status) for r in got.where("story_task_id = 'H1'").collect()}
     assert new == {'Dice "hola";\nadiós': ("Ana", 8, ""), "Corta": ("—", 0, ""), "Larga": ("Eva", 2, "En curso")}
     assert got.count() == 5
-    store = VersionedStore(spark, root)
-    assert [(r.task_id, r.project) for r in store.read("stories").collect()] == [("H1", "P")]
-    assert {(r.file_name, r.row_no, r.reason) for r in store.read("rejected_rows").collect()} == {
+    table = lambda name: latest_table(spark, root, name)
+    assert [(r.task_id, r.project) for r in table("stories").collect()] == [("H1", "P")]
+    assert {(r.file_name, r.row_no, r.reason) for r in table("rejected_rows").collect()} == {
         ("a b.csv", 2, "missing_task_id"), ("b.txt", 1, "unknown_sprint")}
-    assert [r.file_name for r in store.read("rejected_files").collect()] == ["b.txt"]
+    assert [r.file_name for r in table("rejected_files").collect()] == ["b.txt"]
     assert normalized(loads.load_export_files(spark, folder, root).collect()) == normalized(got.collect())
-    assert len(store.commits()) == 1
+    assert count_runs(spark, root) == 1
 
 
 def test_hours_beyond_the_column_stay_in_their_sprint(spark, tmp_path):
@@ -173,9 +180,9 @@ def test_hours_beyond_the_column_stay_in_their_sprint(spark, tmp_path):
     points = loads.run_daily_load(spark, folder, root)["burndown"]
     hours = {(r.sprint_id, r.day_index): r.hours for r in points.collect()}
     assert hours["S1", 0] == 23 and hours["S2", 0] is None and hours["S2", 1] is None
-    assert [(r.sprint_id, r.reason) for r in VersionedStore(spark, root).read("rejected_points").collect()] == [
+    assert [(r.sprint_id, r.reason) for r in latest_table(spark, root, "rejected_points").collect()] == [
         ("S2", "hours_overflow")]
-    spark.read.parquet(f"{root}/subtasks/*").write.parquet(f"{tmp_path}/next/{S.SUBTASKS}.parquet")
+    latest_table(spark, root, "subtasks").write.parquet(f"{tmp_path}/next/{S.SUBTASKS}.parquet")
     for name in (S.SPRINTS, S.HOLIDAYS, S.BURNDOWN):
         spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/next/{name}.parquet")
     after = str(tmp_path / "next")

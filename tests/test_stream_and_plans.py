@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sprintlens.functions.frames import number_rows
 from sprintlens.plans import loads, maintenance, reports
+from sprintlens.sources.results import applied_loads, latest_table
 from sprintlens.sources.tables import Tables
-from sprintlens.store import VersionedStore
 from sprintlens.streaming.daily_load_stream import start_daily_load_stream
 
 
@@ -32,29 +32,38 @@ def test_stream_with_restarts_equals_one_batch(spark, data_root, tmp_path):
             file_glob="*.parquet", max_files_per_trigger=1,
         )
         query.awaitTermination()
-    store = VersionedStore(spark, stream_root)
-    assert [c["version"] for c in store.commits()] == [cuts[1], cuts[2], cuts[3]]
-    assert _same(batch["subtasks"], store.read("subtasks"))
-    assert _same(batch["stories"], store.read("stories"), drop=["updated_at"])
-    assert _same(batch["burndown"], store.read("burndown"))
+    runs = applied_loads(spark, stream_root).groupBy("run").agg(F.max("load_id").alias("last")).orderBy("run")
+    assert [r["last"] for r in runs.collect()] == [cuts[1], cuts[2], cuts[3]]
+    assert _same(batch["subtasks"], latest_table(spark, stream_root, "subtasks"))
+    assert _same(batch["stories"], latest_table(spark, stream_root, "stories"), drop=["updated_at"])
+    assert _same(batch["burndown"], latest_table(spark, stream_root, "burndown"))
 
 
 def test_rerun_changes_nothing(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     root = str(tmp_path / "store")
     first = loads.run_daily_load(spark, base, root)
-    commits = VersionedStore(spark, root).commits()
+    listed = sorted(applied_loads(spark, root).collect())
     again = loads.run_daily_load(spark, base, root)
-    assert VersionedStore(spark, root).commits() == commits
+    assert listed and sorted(applied_loads(spark, root).collect()) == listed
     assert _same(first["subtasks"], again["subtasks"])
 
 
-def test_retried_version_is_not_rewritten(spark, tmp_path):
-    store = VersionedStore(spark, str(tmp_path / "s"))
-    df = spark.range(3)
-    assert store.publish(7, {"t": df}, watermark=7)
-    assert not store.publish(7, {"t": spark.range(5)}, watermark=7)
-    assert store.read("t").count() == 3
+def test_tables_of_a_stopped_job_are_not_read(spark, data_root, tmp_path, monkeypatch):
+    base, root = f"{data_root}/sf0.001", str(tmp_path / "store")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads.history, "burndown_backfill", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.run_daily_load(spark, base, root)
+    assert applied_loads(spark, root).count() == 0
+    with pytest.raises(LookupError):
+        latest_table(spark, root, "subtasks")
+    again = loads.run_daily_load(spark, base, root)
+    assert _same(latest_table(spark, root, "subtasks"), again["subtasks"])
 
 
 def test_number_rows_across_partitions(spark):
