@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +69,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
 
 
+# Folders that the innermost `temporary_folders` removes in the end.
+_temporary: list[list[str]] = []
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of `job`."""
-    return f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+    if _temporary:
+        _temporary[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the run folders made within this block at its end.
+
+    Whatever is derived from them must have been written elsewhere by then.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for folder in _temporary.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
