@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintlens.session import new_run_folder
@@ -41,15 +41,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     raise RuntimeError("components did not settle")
 
 
-def meeting_places(rows: DataFrame, group: str, key: str, block: int = BLOCK) -> DataFrame:
+def meeting_places(rows: DataFrame, group: str, key: str, weight: Column | None = None, block: int = BLOCK) -> DataFrame:
     """Deal `rows` to tasks so that any two rows of a group meet in exactly one of them.
 
     Adds `task` and `side`. Small groups share a task (side 0). A group of more than `block` rows
     is dealt into blocks by `key`; its rows are repeated once for each block, and in a task of two
-    blocks sides 1 and 2 meet.
+    blocks sides 1 and 2 meet. With `weight`, large rows count as so many.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
-    total = rows.count()
+    weight = F.lit(1) if weight is None else F.ceil(weight)
+    sizes = rows.groupBy(group).agg(F.sum(weight).alias("_size"))
+    total = rows.agg(F.sum(weight)).first()[0] or 0
     sized = rows.join(sizes, group).withColumn("_blocks", F.ceil(F.col("_size") / block))
     own = F.pmod(F.xxhash64(key), "_blocks")
     shared = F.array(F.struct(F.pmod(F.xxhash64(group), F.lit(1 + total // block)).alias("task"), F.lit(0).alias("side")))
@@ -61,7 +62,9 @@ def meeting_places(rows: DataFrame, group: str, key: str, block: int = BLOCK) ->
         ),
     )
     dealt = sized.withColumn("_at", F.explode(F.when(F.col("_blocks") == 1, shared).otherwise(pairs)))
-    return dealt.select(*rows.columns, "_at.task", "_at.side")
+    # A fixed number of partitions, as adaptive execution would merge small ones that take long.
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // (8 * block))
+    return dealt.select(*rows.columns, "_at.task", "_at.side").repartition(partitions, "task")
 
 
 def runs(values: np.ndarray) -> list[slice]:

@@ -2,7 +2,8 @@
 
 For every language, a suffix automaton holds some labelled text. A new text is cut greedily into
 the longest phrases that occur in that text; the language that needs the fewest phrases for each
-letter wins.
+letter wins. Letters are read as their UTF-8 bytes, so that those of every script are told apart while
+an automaton has only the few symbols that its language uses.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 # The labelled sample of each language: documents, and characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 100, 240
-# Letters with a class of their own; rarer ones share one that no phrase holds.
-LETTERS = 60
-# Texts are parsed in stretches of this many letters side by side; a phrase ends with its stretch.
+# Texts are parsed in stretches of this many bytes side by side; a phrase ends with its stretch.
 STRETCH = 1024
 _RESTART = np.int32(1 << 30)
 
@@ -59,63 +58,62 @@ def suffix_automaton(text: np.ndarray, classes: int) -> np.ndarray:
     return table
 
 
+def _lower_letters() -> np.ndarray:
+    """For every code point, that of the small letter; 0 where it is no letter."""
+    out = np.zeros(0x110000, np.uint32)
+    for c in map(chr, range(0x110000)):
+        if c.isalpha():
+            out[ord(c)] = ord(small) if len(small := c.lower()) == 1 else ord(c)
+    return out
+
+
 @dataclass
 class LanguageModel:
-    """`classes` maps code points to letter classes (0: no letter); `moves` joins all automata.
+    """`symbols` has the symbol of every byte (column) in each language (row); 0 is a byte it lacks.
 
-    An entry of `moves` is the next state times the number of classes, plus _RESTART where the
-    phrase ended and the letter begins the next one.
+    `moves` joins all automata. States are places in it: state + symbol is the place of the next state,
+    plus _RESTART where the phrase ended and the byte begins the next one.
     """
 
     languages: list[str]
-    classes: np.ndarray
-    n_classes: int
+    lower: np.ndarray
+    symbols: np.ndarray
     roots: np.ndarray
     moves: np.ndarray
 
     @classmethod
     def learn(cls, samples: dict[str, list[str]]) -> LanguageModel:
-        text = "".join("".join(x) for x in samples.values())
-        points = np.array([ord(c) for c in text if c.isalpha() and len(c.lower()) == 1], np.int64)
-        lower = np.arange(0x110000, dtype=np.int64)
-        letters = np.zeros(0x110000, bool)
-        for c in map(chr, range(0x110000)):
-            if c.isalpha():
-                letters[ord(c)] = True
-                if len(small := c.lower()) == 1:
-                    lower[ord(c)] = ord(small)
-        counts = np.bincount(lower[points], minlength=1)
-        frequent = np.argsort(-counts, kind="stable")[:LETTERS]
-        frequent = frequent[counts[frequent] > 0]
-        own = np.zeros(0x110000, np.uint8)
-        own[letters] = 1
-        own[frequent] = np.arange(2, 2 + len(frequent))
-        classes = own[lower]
-        n = 2 + len(frequent)
-        model = cls(sorted(samples), classes, n, np.zeros(0, np.int64), np.zeros(0, np.int32))
+        none = np.zeros(0, np.int32)
+        model = cls(sorted(samples), _lower_letters(), np.zeros((len(samples), 256), np.int32), none, none)
         roots, tables, base = [], [], 0
-        for language in model.languages:
-            codes, _ = model.letters(samples[language])
-            table = suffix_automaton(codes, n)
+        for language, symbols in zip(model.languages, model.symbols):
+            data, _ = model.letters(samples[language])
+            used = np.unique(data)
+            symbols[used] = np.arange(1, len(used) + 1)
+            n = len(used) + 1
+            table = suffix_automaton(symbols[data], n)
             start = np.where(table[0] < 0, 0, table[0])
-            joined = np.where(table < 0, start + base, table + base) * n
-            tables.append(np.where(table < 0, joined + _RESTART, joined).astype(np.int32))
-            roots.append(base * n)
-            base += len(table)
-        if base * n >= _RESTART:
+            moves = np.where(table < 0, start, table) * n + base
+            tables.append(np.where(table < 0, moves + int(_RESTART), moves).ravel())
+            roots.append(base)
+            base += table.size
+        if base >= _RESTART:
             raise ValueError("too many languages for one model")
         model.roots = np.array(roots, np.int32)
-        model.moves = np.concatenate([x.ravel() for x in tables]) if tables else model.moves
+        model.moves = np.concatenate(tables).astype(np.int32) if tables else none
         return model
 
     def letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Letter classes of all texts, other characters as single blanks, and each text's length."""
+        """UTF-8 bytes of the small letters of all texts, other characters as single blanks, and each text's length."""
         ends = np.cumsum([0, *map(len, texts)])
-        codes = self.classes[np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")]
-        keep = codes > 0
-        keep[1:] |= codes[:-1] > 0
-        kept = np.concatenate([[0], np.cumsum(keep)])
-        return codes[keep], np.diff(kept[ends])
+        points = self.lower[np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")]
+        keep = points > 0
+        keep[1:] |= points[:-1] > 0
+        size = (1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)) * keep
+        before = np.concatenate([[0], np.cumsum(size)])
+        kept = np.where(points > 0, points, ord(" "))[keep].astype("<u4")
+        data = np.frombuffer(kept.tobytes().decode("utf-32-le").encode(), np.uint8)
+        return data, np.diff(before[ends])
 
     def phrases(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Phrases that every language (row) needs for every text (column)."""
@@ -131,7 +129,7 @@ class LanguageModel:
         active = np.searchsorted(-size, -np.arange(STRETCH), "left")
         for i in range(int(size[0]) if len(size) else 0):
             n = active[i]
-            move = self.moves[state[:, :n] + codes[first[:n] + i]]
+            move = self.moves[state[:, :n] + self.symbols[:, codes[first[:n] + i]]]
             count[:, :n] += move >> 30
             state[:, :n] = move & (_RESTART - 1)
         out = np.zeros((len(self.roots), len(lengths)), np.int64)
@@ -143,7 +141,7 @@ class LanguageModel:
         """Language and score of every text; the score is 1 - fewest / second fewest phrases."""
         codes, lengths = self.letters(texts)
         ends = np.cumsum(lengths)
-        some = np.concatenate([[0], np.cumsum(codes > 0)])
+        some = np.concatenate([[0], np.cumsum(codes != ord(" "))])
         known = some[ends] > some[ends - lengths]
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -159,7 +157,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model of every value of `lang`, from a sample of `labelled` (doc_id, text, lang).
 
     About SAMPLE_TEXTS documents of each language, chosen by a hash of doc_id, give
-    SAMPLE_CHARACTERS characters each; all of them if there are fewer.
+    SAMPLE_CHARACTERS characters each, from a place chosen alike; all of them if there are fewer.
+    Rows without text or lang teach nothing.
     """
     rows = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -167,7 +166,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         return LanguageModel.learn({})
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, SAMPLE_TEXTS / n)])[F.col("lang")]
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    part = F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")
+    places = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
+    place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), places).cast("int") + 1
+    part = F.substring(F.col("text"), place, F.lit(SAMPLE_CHARACTERS)).alias("text")
     samples: dict[str, list[str]] = {}
     for row in chosen.select("lang", "doc_id", part).collect():
         samples.setdefault(row["lang"], []).append((row["doc_id"] or 0, row["text"]))
@@ -177,8 +178,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of `texts` (with `text`), `lang_pred` and `score` from 0 to 1.
 
-    Texts that are null or hold no letter get `und` and 0. Equally good languages go to the first
-    by name. Columns of these two names are replaced.
+    Texts that are null or hold no letter get `und` and 0, and so do all if no language was learned.
+    Equally good languages go to the first by name. Columns of these two names are replaced; repeated
+    rows stay repeated, an empty table gives no rows.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     fields = [x for x in texts.columns if x.lower() not in ("lang_pred", "score")]

@@ -9,7 +9,7 @@ overstate their distance, and what passes is compared shingle by shingle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprintlens.llm.groups import connected_components, local_roots, meeting_places, runs
+from sprintlens.llm.groups import connected_components, meeting_places, runs
 from sprintlens.llm.words import chunks, mix, window_hashes, word_hashes
 from sprintlens.session import new_run_folder
 
@@ -28,6 +28,8 @@ SKETCH_BITS = 2048
 # Below this similarity, parts hold so few shingles that many are empty, and a selection of empty parts
 # is a signature that unrelated sets share. Narrower bands and more spare partitions prevent that.
 LOOSE = 85
+# Texts count as one row more for so many characters when they are dealt to tasks.
+LONG_TEXT = 8192
 
 
 def most_differences(sizes: np.ndarray | int, similarity: int = SIMILARITY) -> np.ndarray | int:
@@ -144,24 +146,40 @@ def describe_sets(documents: DataFrame, length: int = SHINGLE, similarity: int =
     )
 
 
-def _near_pairs(group: pd.DataFrame, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows whose sizes and sketches allow a link, and how many bits they differ in."""
-    sizes = group["n_shingles"].to_numpy()
-    side = group["side"].to_numpy()
+def _joined(group: pd.DataFrame, similarity: int, linked: Callable[[int, int], bool] | None = None) -> np.ndarray:
+    """For every row of a group, the first row that links reach.
+
+    Rows link if their sizes and sketches allow it and, if given, `linked` confirms it. One row at a
+    time is compared with those that it is not joined with yet, the closest first, so a group of many
+    copies takes few comparisons and little memory.
+    """
+    sizes, side = group["n_shingles"].to_numpy(), group["side"].to_numpy()
     sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
-    found = []
-    for start in range(0, len(group), 64):
-        own = slice(start, start + 64)
-        a, b = sizes[own, None], sizes[None, :]
-        close = 100 * np.minimum(a, b) >= similarity * np.maximum(a, b)
-        close &= np.where(side[own, None] == 0, np.arange(len(group)) > np.arange(start, start + len(a))[:, None], side < 0)
-        close |= (side[own, None] == 1) & (side == 2) & (100 * np.minimum(a, b) >= similarity * np.maximum(a, b))
-        i, j = np.nonzero(close)
-        i += start
-        far = np.bitwise_count(sketches[i] ^ sketches[j]).sum(1, dtype=np.int64)
-        near = far <= most_differences(sizes[i] + sizes[j], similarity)
-        found.append((i[near], j[near], far[near]))
-    return tuple(map(np.concatenate, zip(*found)))
+    roots = np.arange(len(group))
+    for i in np.flatnonzero(side < 2).tolist():
+        apart = roots != roots[i]
+        if side[i] == 0:
+            apart[:i] = False
+        else:
+            apart &= side == 2
+        apart &= 100 * np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
+        others = np.flatnonzero(apart)
+        if not len(others):
+            continue
+        far = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64)
+        near = far <= most_differences(sizes[others] + sizes[i], similarity)
+        others = others[near][np.argsort(far[near], kind="stable")]
+        if linked is None:
+            same = np.append(roots[others], roots[i])
+            roots[np.isin(roots, same)] = same.min()
+            continue
+        while len(others):
+            first, others = int(others[0]), others[1:]
+            if linked(i, first):
+                one, other = sorted((roots[i], roots[first]))
+                roots[roots == other] = one
+                others = others[roots[others] != one]
+    return roots
 
 
 def _links(rows: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
@@ -175,11 +193,8 @@ def _possible_links(task: pd.DataFrame, similarity: int) -> pd.DataFrame:
     task = task.sort_values(["leader", "set_id"], ignore_index=True)
     found = []
     for group in runs(task["leader"].to_numpy()):
-        own = task.iloc[group]
-        first, second, _ = _near_pairs(own, similarity)
-        ids = own["set_id"].to_numpy()
-        roots = local_roots(len(own), first, second)
-        moved = np.flatnonzero(roots != np.arange(len(own)))
+        ids, roots = task["set_id"].to_numpy()[group], _joined(task.iloc[group], similarity)
+        moved = np.flatnonzero(roots != np.arange(len(ids)))
         found.append((ids[moved], ids[roots[moved]]))
     return _links(found)
 
@@ -190,23 +205,13 @@ def _true_links(task: pd.DataFrame, length: int, similarity: int) -> pd.DataFram
     sets = list(shingle_sets(pa.array(task["text"], pa.large_string()), length))
     found = []
     for group in runs(task["component"].to_numpy()):
-        first, second, far = _near_pairs(task.iloc[group], similarity)
-        ids = task["set_id"].to_numpy()[group]
-        above = list(range(len(ids)))
-
-        def root(i: int) -> int:
-            while above[i] != i:
-                above[i] = i = above[above[i]]
-            return i
-
-        order = np.argsort(far, kind="stable")
-        for i, j in zip(first[order].tolist(), second[order].tolist()):
-            if (a := root(i)) != (b := root(j)):
-                one, other = sets[group.start + i], sets[group.start + j]
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                if 100 * both >= similarity * (len(one) + len(other) - both):
-                    above[max(a, b)] = min(a, b)
-        roots = np.array([root(i) for i in range(len(ids))])
+        own = sets[group]
+
+        def linked(i: int, j: int) -> bool:
+            both = len(np.intersect1d(own[i], own[j], assume_unique=True))
+            return 100 * both >= similarity * (len(own[i]) + len(own[j]) - both)
+
+        ids, roots = task["set_id"].to_numpy()[group], _joined(task.iloc[group], similarity, linked)
         moved = np.flatnonzero(roots != np.arange(len(ids)))
         found.append((ids[moved], ids[roots[moved]]))
     return _links(found)
@@ -249,7 +254,7 @@ def link_similar_documents(documents: DataFrame, length: int = SHINGLE, similari
     chosen.join(texts, "doc_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     linked = connected_components(
-        meeting_places(texts, "component", "set_id").groupBy("task").applyInPandas(
+        meeting_places(texts, "component", "set_id", F.length("text") / LONG_TEXT + 1).groupBy("task").applyInPandas(
             lambda task: _true_links(task, length, similarity), links
         )
     )

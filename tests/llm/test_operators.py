@@ -219,6 +219,18 @@ def test_language_on_held_out_documents(spark, data_root):
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count() > 0
 
 
+def test_languages_of_many_scripts():
+    # Made-up languages: each has thousands of words of its own letters; two share the Latin ones.
+    first = {"ru": 0x430, "ar": 0x627, "ko": 0xAC00, "ja": 0x3042, "zh": 0x4E00, "el": 0x3B1, "hi": 0x905, "en": 0x61, "de": 0x61}
+    rng = np.random.default_rng(9)
+    size = {"ko": 800, "zh": 1500, "ja": 60, "ar": 20, "hi": 30, "el": 24}
+    words = {k: ["".join(chr(x + c) for c in rng.integers(0, size.get(k, 26), rng.integers(2, 8))) for _ in range(300)] for k, x in first.items()}
+    say = lambda k, n: " ".join(rng.choice(words[k], n))
+    model = language.LanguageModel.learn({k: [say(k, 40) + " " for _ in range(30)] for k in words})
+    new = [(k, say(k, 12).upper()) for k in words for _ in range(20)]
+    assert model.predict([x for _, x in new])[0] == [k for k, _ in new]
+
+
 def test_language_of_texts_without_letters(docs, no_docs):
     model = language.learn_languages(docs)
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()}
@@ -237,6 +249,23 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text("") == "" and html_text.main_text("plain  text") == "plain text"
 
 
+def test_trained_texts_that_look_like_control_strings_together(spark):
+    # Made-up turns of pieces that only make a control string side by side.
+    rng = np.random.default_rng(6)
+    pieces = ["<", "\\", "|", "s>", "/", "[INST]", "INST]", "[", "x"]
+    rows = [(i // 6, i, "assistant" if i % 3 else "user", "".join(rng.choice(pieces, rng.integers(0, 5)))) for i in range(1800)]
+    rows += [(-1, 0, "assistant", "a<\\"), (-1, 1, "assistant", "|b")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r["conv_id"]: r for r in chat.digest_conversations(chat.format_conversations(table)).collect()}
+    for conv in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == conv]
+        loss = "".join(r[3] for r in own if r[2] == "assistant")
+        turns = "".join(f"{r[2]}\n{r[3]}\n" for r in own)
+        assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert got[conv]["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest()
+    assert chat.digest_conversations(chat.format_conversations(table.limit(0))).count() == 0
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_main_text_is_the_whole_article(tag):
     # A made-up page whose article has a heading and a short lead beside its long body.
