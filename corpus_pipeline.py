@@ -13,7 +13,7 @@ from sprintlens.llm.language import UNKNOWN, identify_languages, learn_languages
 from sprintlens.llm.packing import pack_documents, word_tokenizer
 from sprintlens.llm.passages import remove_repeated_passages
 from sprintlens.llm.similar_texts import link_similar_documents
-from sprintlens.session import new_run_folder
+from sprintlens.session import new_run_folder, temporary_folders
 
 # Near copies share this percentage of their distinct runs of so many words.
 COPY_WORDS, COPY_SIMILARITY = 5, 80
@@ -32,12 +32,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are told apart by a hash of id and text, as ids may be null or repeated.
     """
     keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("_key"))
-    linked = link_similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), COPY_WORDS, COPY_SIMILARITY)
-    groups = linked.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
-    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "_key", "copies")).alias("first")
     folder = new_run_folder(spark, "kept-documents")
-    groups.join(ids, "_key").groupBy("group").agg(first).select("first._key", "first.copies").write.parquet(folder)
+    with temporary_folders(spark):
+        linked = link_similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), COPY_WORDS, COPY_SIMILARITY)
+        groups = linked.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+        ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
+        first = F.min(F.struct(F.col("id").isNull(), "id", "_key", "copies")).alias("first")
+        groups.join(ids, "_key").groupBy("group").agg(first).select("first._key", "first.copies").write.parquet(folder)
     kept = spark.read.parquet(folder)
     single = keyed.join(kept.where("copies = 1"), "_key", "left_semi").select(*COLUMNS)
     repeated = keyed.join(kept.where("copies > 1"), "_key", "left_semi")
