@@ -149,7 +149,7 @@ class LoadBatch:
         )
 
 
-def _staged(
+def whole_batch(
     spark: SparkSession, t: Tables, job: str, folder: str | None
 ) -> tuple[LoadBatch, Callable[[str, DataFrame], DataFrame]]:
     """The whole manifest's batch, and what writes the tables of one run of `job`."""
@@ -163,14 +163,14 @@ def upsert_stories(
 ) -> DataFrame:
     """Merge every story load of a known sprint into the story table."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "upsert_stories", store_root)
+    batch, stage = whole_batch(spark, t, "upsert_stories", store_root)
     return stage("stories", merge.upsert_stories(t.stories(), batch.stories, job_time or _now()))
 
 
 def upsert_subtasks(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge every subtask load of a known sprint into the subtask table."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "upsert_subtasks", store_root)
+    batch, stage = whole_batch(spark, t, "upsert_subtasks", store_root)
     return stage("subtasks", merge.upsert_subtasks(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks))
 
@@ -181,7 +181,7 @@ def rebuild_store_from_exports(
 ) -> DataFrame:
     """Rebuild stories and subtasks from the export history alone, starting empty."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "rebuild_store_from_exports", store_root)
+    batch, stage = whole_batch(spark, t, "rebuild_store_from_exports", store_root)
     subtasks = stage("subtasks", merge.upsert_subtasks(
         merge.empty_like(spark, merge.SUBTASK_DDL), batch.subtasks))
     stage("stories", merge.upsert_stories(
@@ -193,14 +193,14 @@ def rebuild_store_from_exports(
 def load_summary(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Rows read, accepted and rejected and keys created or updated, per registered load."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "load_summary", store_root)
+    batch, stage = whole_batch(spark, t, "load_summary", store_root)
     return stage("load_summary", batch.summary(t.stories(), t.subtasks()))
 
 
 def kpi_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Each sprint's hour totals right after every subtask load of it is merged."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "kpi_history", store_root)
+    batch, stage = whole_batch(spark, t, "kpi_history", store_root)
     return stage("kpi_history", history.kpi_timeline(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
 
@@ -214,7 +214,7 @@ def burndown_backfill(
     starts from files rather than recomputing the merge for each of its uses.
     """
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "burndown_backfill", store_root)
+    batch, stage = whole_batch(spark, t, "burndown_backfill", store_root)
     timeline = stage("kpi_history", history.kpi_timeline(
         merge.distinct_subtasks(t.subtasks()), batch.subtasks, batch.subtask_loads()))
     table, clashes = history.burndown_backfill(
@@ -339,14 +339,14 @@ def load_export_files(
 def subtask_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Every version of every subtask in the export history, with the loads between which it held."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "subtask_history", store_root)
+    batch, stage = whole_batch(spark, t, "subtask_history", store_root)
     return stage("subtask_history", history.subtask_history(batch.subtasks, batch.subtask_loads()))
 
 
 def pending_changes(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Why the pending hours of a sprint moved with each of its loads."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "pending_changes", store_root)
+    batch, stage = whole_batch(spark, t, "pending_changes", store_root)
     subtasks, loads = merge.distinct_subtasks(t.subtasks()), batch.subtask_loads()
     return stage("pending_changes", history.pending_changes(
         subtasks, batch.subtasks, loads, history.kpi_timeline(subtasks, batch.subtasks, loads)))
@@ -355,7 +355,7 @@ def pending_changes(spark: SparkSession, base_dir: str, store_root: str | None =
 def vanished_subtasks(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Subtasks that still count after all loads but are missing from their sprint's latest export."""
     t = Tables(spark, base_dir)
-    batch, stage = _staged(spark, t, "vanished_subtasks", store_root)
+    batch, stage = whole_batch(spark, t, "vanished_subtasks", store_root)
     merged = merge.upsert_subtasks(merge.distinct_subtasks(t.subtasks()), batch.subtasks)
     return stage("vanished_subtasks", history.vanished_subtasks(
         merged, batch.subtasks, batch.subtask_loads()))
@@ -493,7 +493,7 @@ def _uuid_sql(first: str, last: str) -> str:
             f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
 
 
-_MERGE_CTE = CLASSIFIED_CTE + """,
+MERGE_CTE = CLASSIFIED_CTE + """,
 acc AS (
   SELECT * FROM sub_class
   WHERE reason IS NULL AND load_id IN (SELECT load_id FROM known WHERE kind = 'subtareas')
@@ -510,7 +510,7 @@ firstr AS (
 ),
 store AS (SELECT DISTINCT * FROM subtask_rows)"""
 
-_MERGED_SELECT = f"""
+MERGED_SELECT = f"""
 SELECT CASE WHEN s.subtask_id IS NOT NULL THEN s.subtask_id
             ELSE {_uuid_sql('l.story_task_id', 'l.name')} END AS subtask_id,
        CASE WHEN s.subtask_id IS NOT NULL THEN s.sprint_id ELSE f.sprint_id END AS sprint_id,
@@ -527,11 +527,11 @@ FROM store s
 FULL OUTER JOIN lastr l ON s.story_task_id = l.story_task_id AND s.name = l.name
 LEFT JOIN firstr f ON f.story_task_id = l.story_task_id AND f.name = l.name"""
 
-UPSERT_SUBTASKS_SQL = "WITH " + _MERGE_CTE + _MERGED_SELECT
+UPSERT_SUBTASKS_SQL = "WITH " + MERGE_CTE + MERGED_SELECT
 
 DAILY_LOAD_SQL = UPSERT_SUBTASKS_SQL
 
-REBUILD_STORE_FROM_EXPORTS_SQL = "WITH " + _MERGE_CTE + f"""
+REBUILD_STORE_FROM_EXPORTS_SQL = "WITH " + MERGE_CTE + f"""
 SELECT {_uuid_sql('l.story_task_id', 'l.name')} AS subtask_id, f.sprint_id, l.story_task_id, l.name,
        l.owner, l.hours, l.status, l.created_at, l.completed_at,
        false AS done_manual, false AS hidden
@@ -574,7 +574,7 @@ SELECT b.load_id, b.kind, b.sprint_id,
        CAST(coalesce(k.n_keys, 0) - coalesce(k.keys_new, 0) AS BIGINT) AS keys_updated
 FROM upload_batches b LEFT JOIN counts c USING (load_id) LEFT JOIN keyed k USING (load_id)"""
 
-_TIMELINE_CTE = _MERGE_CTE + """,
+_TIMELINE_CTE = MERGE_CTE + """,
 loads AS (SELECT load_id, sprint_id, as_of FROM known WHERE kind = 'subtareas'),
 keys AS (
   SELECT story_task_id, name, sprint_id AS key_sprint, done_manual, hidden,
@@ -621,7 +621,7 @@ SELECT l.load_id, l.sprint_id, l.as_of, CAST(coalesce(t, 0) AS BIGINT) AS total_
             AS DECIMAL(5,2)) AS pct_done
 FROM loads l LEFT JOIN sums s USING (load_id)"""
 
-SUBTASK_HISTORY_SQL = "WITH " + _MERGE_CTE + """,
+SUBTASK_HISTORY_SQL = "WITH " + MERGE_CTE + """,
 brought AS (
   SELECT *, row_number() OVER (PARTITION BY story_task_id, name ORDER BY load_id) AS nth
   FROM (SELECT *, row_number() OVER (PARTITION BY story_task_id, name, load_id ORDER BY row_no DESC) AS rn
@@ -678,7 +678,7 @@ SELECT l.load_id, l.sprint_id, l.as_of,
 FROM loads l LEFT JOIN sides USING (load_id)
 GROUP BY l.load_id, l.sprint_id, l.as_of"""
 
-VANISHED_SUBTASKS_SQL = "WITH " + _MERGE_CTE + ", merged AS (" + _MERGED_SELECT + """),
+VANISHED_SUBTASKS_SQL = "WITH " + MERGE_CTE + ", merged AS (" + MERGED_SELECT + """),
 dated AS (
   SELECT DISTINCT a.load_id, k.sprint_id, k.as_of, a.story_task_id, a.name FROM acc a JOIN known k USING (load_id)
 ),
