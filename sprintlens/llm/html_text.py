@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 THRESHOLD = 0.5
 SMOOTHING = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|textarea|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
-    re.I | re.S,
-)
+_TAG = re.compile(r"</?([a-z][^\s/>]*)", re.I)
+# Where a value in quotes begins or the tag ends.
+_STOP = re.compile(r"[>\"']")
+# Elements whose content is no markup, with the tag that ends them.
+_RAW = {x: re.compile(rf"</{x}\s*>", re.I) for x in "script style template noscript textarea svg iframe title".split()}
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span"
@@ -75,87 +74,147 @@ def _is_apart(tag: str, attributes: str) -> bool:
     return False
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
-    """Blocks of text in page order: path of tags, numbers of the elements on it, and text.
+def tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
+    """Text before a tag, and the tag's name, attributes and whether it ends an element.
 
-    Parts that never belong to an article are left out. Missing end tags are supplied as browsers
-    do for paragraphs, list items and cells.
+    Comments, declarations and elements without markup are passed over. The page is read once from
+    start to end: what is missing, such as a closing quote, is not looked for again.
     """
-    stack: list[tuple[str, int, bool]] = []
-    blocks, parts = [], []
-    number, start = 0, 0
-    where: tuple[tuple[str, int, bool], ...] = ()
-
-    def finish() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            blocks.append((tuple(x[0] for x in where), tuple(x[1] for x in where), text))
-
-    def add(text: str) -> None:
-        nonlocal where
-        if text and not (stack and stack[-1][2]):
-            if not any(map(str.strip, parts)):
-                where = tuple(stack)
-            parts.append(text)
-
-    for token in _TOKEN.finditer(page):
-        add(page[start : token.start()])
-        start = token.end()
-        tag = (token["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag not in _INLINE:
-            finish()
-        if token["end"]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                del stack[at:]
+    last = {sign: page.rfind(sign) for sign in ">\"'"}
+    start = at = 0
+    while (at := page.find("<", at)) >= 0 and at < last[">"]:
+        name = ""
+        if page.startswith("<!--", at):
+            end = page.find("-->", at)
+            end = len(page) if end < 0 else end + 3
+        elif tag := _TAG.match(page, at):
+            end, name = tag.end(), tag[1].lower()
+            while (stop := _STOP.search(page, end)) and stop[0] != ">":
+                # A quote without a partner is a sign like any other.
+                end = page.find(stop[0], stop.end()) + 1 if stop.start() < last[stop[0]] else stop.end()
+            if not stop:
+                break
+            attributes, end = page[tag.end() : stop.start()], stop.end()
+        elif page[at + 1 : at + 2] in ("!", "?"):
+            end = page.find(">", at) + 1
+        else:
+            at += 1
             continue
-        if closes := _CLOSES.get(tag):
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in closes:
-                    del stack[i:]
-                elif stack[i][0] in _LIMITS:
-                    break
-        if tag not in _VOID and not token["more"].endswith("/"):
-            number += 1
-            apart = bool(stack and stack[-1][2]) or _is_apart(tag, token["more"])
-            # A page's own body or article is never apart, whatever it is called.
-            stack.append((tag, number, apart and (tag not in ("html", "body") or bool(stack and stack[-1][2]))))
-    add(page[start:])
-    finish()
-    return blocks
+        text, closes = page[start:at], page[at + 1] == "/"
+        start = at = end
+        if name in _RAW and not closes:
+            ended = _RAW[name].search(page, end)
+            start = at = ended.end() if ended else len(page)
+            name = ""
+        yield (text, name, attributes, closes) if name else (text, "", "", False)
+    yield page[start:], "", "", False
+
+
+class Page:
+    """Blocks of text of a page, in order, and the elements that hold them.
+
+    Elements are numbered as they open; 0 is the page itself. `parents`, `tags` and `paths` tell each
+    one's parent, tag and path of tags (equal paths have equal numbers). `blocks` has pairs of element
+    and text. Parts that never belong to an article are left out. Missing end tags are supplied as
+    browsers do for paragraphs, list items and cells.
+    """
+
+    def __init__(self, page: str):
+        self.parents, self.tags, self.paths = [0], [""], [0]
+        blocks: list[tuple[int, int, str]] = []
+        known: dict[tuple[int, str], int] = {}
+        # Open elements: number, whether it is apart, and the article's own header around it, if any.
+        stack, count = [(0, False, 0)], Counter()
+        parts, where, titled = [], stack[0], set()
+
+        def finish() -> None:
+            text = " ".join(html.unescape("".join(parts)).split())
+            parts.clear()
+            if text:
+                blocks.append((where[0], where[2], text))
+
+        def close(size: int) -> None:
+            count.subtract(self.tags[x[0]] for x in stack[size:])
+            del stack[size:]
+
+        for text, tag, attributes, closes in tokens(page):
+            if text and not stack[-1][1]:
+                if not any(map(str.strip, parts)):
+                    where = stack[-1]
+                parts.append(text)
+            if not tag:
+                continue
+            if tag not in _INLINE:
+                finish()
+            if closes:
+                if count[tag] > 0:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if self.tags[stack[i][0]] == tag))
+                continue
+            ended = _CLOSES.get(tag, ())
+            if any(count[x] > 0 for x in ended):
+                for i in range(len(stack) - 1, 0, -1):
+                    if (other := self.tags[stack[i][0]]) in ended:
+                        close(i)
+                    elif other in _LIMITS:
+                        break
+            if tag in _VOID or attributes.endswith("/"):
+                continue
+            parent, apart, header = stack[-1]
+            if tag == "header" and not apart and (count["article"] > 0 or count["main"] > 0):
+                header = len(self.tags)
+            elif not apart:
+                # A page's own body is never apart, whatever it is called.
+                apart = tag not in ("html", "body") and _is_apart(tag, attributes)
+            if tag == "h1":
+                titled.add(header)
+            stack.append((len(self.tags), apart, header))
+            count[tag] += 1
+            self.parents.append(parent)
+            self.tags.append(tag)
+            self.paths.append(known.setdefault((self.paths[parent], tag), len(known) + 1))
+        finish()
+        # Of the headers inside an article, only one with the headline belongs to it.
+        self.blocks = [(element, text) for element, header, text in blocks if not header or header in titled]
+
+    def below(self, element: int) -> list[bool]:
+        """For every element, whether it is `element` or within it."""
+        out = [False] * len(self.tags)
+        out[element] = True
+        for i in range(element + 1, len(out)):
+            out[i] = out[self.parents[i]]
+        return out
 
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks joined by blanks; empty if there is none."""
-    blocks = text_blocks(page)
-    if not blocks:
+    read = Page(page)
+    if not read.blocks:
         return ""
-    paths: dict[tuple[str, ...], int] = {}
-    which = np.array([paths.setdefault(tags, len(paths)) for tags, _, _ in blocks])
-    sizes = np.array([len(text) for *_, text in blocks], float)
-    signs = np.array([len(_PUNCTUATION.findall(text)) for *_, text in blocks], float)
+    paths: dict[int, int] = {}
+    elements = [x for x, _ in read.blocks]
+    which = np.array([paths.setdefault(read.paths[x], len(paths)) for x in elements])
+    sizes = np.array([len(text) for _, text in read.blocks], float)
+    signs = np.array([len(_PUNCTUATION.findall(text)) for _, text in read.blocks], float)
     often = np.bincount(which)
     smooth = lambda x: np.convolve(np.pad(x, 2, "edge"), SMOOTHING, "valid")
     score = smooth((np.bincount(which, sizes) / often)[which]) * smooth((np.bincount(which, signs + 1) / often)[which])
     by_path = np.bincount(which, score) / often
     content = np.where(by_path[which] >= THRESHOLD * score.mean(), sizes, 0.0)
-    content = np.where(["h1" in tags for tags, *_ in blocks], sizes, content)
-    held: dict[int, float] = {}
-    depth: dict[int, int] = {0: -1}
-    for (tags, numbers, _), weight in zip(blocks, content):
-        for i, (tag, number) in enumerate(zip(tags, numbers)):
-            if tag in _SECTIONS:
-                held[number] = held.get(number, 0.0) + weight
-                depth[number] = i
-    enough = [n for n, x in held.items() if x >= content.sum()]
-    section = max(enough, key=depth.__getitem__, default=0)
-    tags, numbers, _ = next(x for x in blocks if not section or section in x[1])
-    around = [n for tag, n in zip(tags, numbers[: depth[section] + 1]) if tag in ("article", "main")]
-    section = around[-1] if around else section
-    return " ".join(text for _, numbers, text in blocks if not section or section in numbers)
+    headline = [x == "h1" for x in read.tags]
+    depth = [0] * len(headline)
+    for i in range(1, len(headline)):
+        headline[i] |= headline[read.parents[i]]
+        depth[i] = depth[read.parents[i]] + 1
+    content = np.where([headline[x] for x in elements], sizes, content)
+    held = np.bincount(elements, content, len(headline)).tolist()
+    for i in range(len(held) - 1, 0, -1):
+        held[read.parents[i]] += held[i]
+    enough = [i for i, x in enumerate(held) if x >= content.sum() and read.tags[i] in _SECTIONS]
+    section = around = max(enough, key=depth.__getitem__, default=0)
+    while around and read.tags[around] not in ("article", "main"):
+        around = read.parents[around]
+    inside = read.below(around or section)
+    return " ".join(text for element, text in read.blocks if inside[element])
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

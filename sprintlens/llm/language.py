@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlens.llm.words import chunks
+
 UNKNOWN = "und"
 # The labelled sample of each language: documents, and characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 100, 240
@@ -190,8 +192,8 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for rows, *_ in chunks(batch.column(place)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 names, scores = shared.value.predict([x or "" for x in part.column(place).to_pylist()])
                 columns = [*part.columns, pa.array(names, pa.string()), pa.array(scores)]
                 yield pa.RecordBatch.from_arrays(columns, [*fields, "lang_pred", "score"])

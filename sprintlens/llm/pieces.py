@@ -15,9 +15,9 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words in one generation of the memory (a worker keeps two, some 150 MB together) and the longest
+# Words in one generation of the memory (a worker keeps two, some 50 MB together) and the longest
 # one worth keeping.
-MOST_WORDS = 300_000
+MOST_WORDS = 100_000
 LONGEST_WORD = 48
 
 # White space and separators other than blank and line feed, on which regex engines disagree.

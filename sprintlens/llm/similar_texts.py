@@ -28,8 +28,8 @@ SKETCH_BITS = 2048
 # Below this similarity, parts hold so few shingles that many are empty, and a selection of empty parts
 # is a signature that unrelated sets share. Narrower bands and more spare partitions prevent that.
 LOOSE = 85
-# Texts count as one row more for so many characters when they are dealt to tasks.
-LONG_TEXT = 8192
+# Texts that one task compares, at most; longer ones count as one for so many characters.
+TEXTS, LONG_TEXT = 8192, 4096
 
 
 def most_differences(sizes: np.ndarray | int, similarity: int = SIMILARITY) -> np.ndarray | int:
@@ -254,7 +254,7 @@ def link_similar_documents(documents: DataFrame, length: int = SHINGLE, similari
     chosen.join(texts, "doc_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     linked = connected_components(
-        meeting_places(texts, "component", "set_id", F.length("text") / LONG_TEXT + 1).groupBy("task").applyInPandas(
+        meeting_places(texts, "component", "set_id", F.greatest(F.length("text") / LONG_TEXT, F.lit(1)), TEXTS).groupBy("task").applyInPandas(
             lambda task: _true_links(task, length, similarity), links
         )
     )

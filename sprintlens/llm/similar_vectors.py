@@ -50,18 +50,18 @@ def passes_needed(sample: np.ndarray, most: int) -> int:
     return passes
 
 
-def most_passes(vectors: DataFrame) -> int:
-    """Passes that the most crowded label of `vectors` (h, label, embedding) needs."""
+def passes_by_label(vectors: DataFrame) -> DataFrame:
+    """label, n (vector length) and passes, for all labels of `vectors` (h, label, embedding) that need more than one."""
     kind = [F.col("label"), F.size("embedding").alias("n")]
     large = vectors.groupBy(*kind).agg(F.count("*").alias("most")).where(F.col("most") * 2 > NEIGHBOURS)
     place = F.row_number().over(Window.partitionBy("label", "n").orderBy("h"))
     sample = vectors.select(*kind, "h", "embedding").withColumn("place", place).where(F.col("place") <= SAMPLE)
 
     def count(own: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"passes": [passes_needed(unit_rows(own["embedding"]), int(own["most"].iloc[0]))]})
+        passes = passes_needed(unit_rows(own["embedding"]), int(own["most"].iloc[0]))
+        return pd.DataFrame({"label": own["label"].iloc[:1], "n": own["n"].iloc[:1], "passes": passes})
 
-    found = sample.join(large, ["label", "n"]).groupBy("label", "n").applyInPandas(count, "passes long")
-    return found.agg(F.max("passes")).first()[0] or 1
+    return sample.join(large, ["label", "n"]).groupBy("label", "n").applyInPandas(count, "label long, n int, passes long")
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -71,20 +71,20 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(1, keepdims=True))
 
 
-def _sorting_keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """vec_id, label, n (length) and key for every pass."""
+def _sorting_keys(vectors: DataFrame) -> DataFrame:
+    """vec_id, label, n (length) and key for every pass of `vectors` (with n and passes)."""
 
     def project(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = 1 << np.arange(PROJECTIONS, dtype=np.int64)[::-1]
         for frame in frames:
-            for n, own in frame.groupby(frame["embedding"].map(len)):
+            for (n, passes), own in frame.groupby(["n", "passes"]):
                 rows = unit_rows(own["embedding"])
                 for number in range(passes):
                     planes = np.random.default_rng(number).standard_normal((n, PROJECTIONS))
                     keys = (rows @ planes > 0) @ weights
                     yield pd.DataFrame({"pass": number, "label": own["label"], "n": n, "key": keys, "vec_id": own["vec_id"]})
 
-    return vectors.select("vec_id", "label", "embedding").mapInPandas(
+    return vectors.select("vec_id", "label", "embedding", "n", "passes").mapInPandas(
         project, "pass int, label long, n int, key long, vec_id long"
     )
 
@@ -93,7 +93,9 @@ def _window_links(task: pd.DataFrame) -> pd.DataFrame:
     """Links that join all close pairs of a stretch of sorted vectors, directly or over others."""
     task = task.sort_values("position", ignore_index=True)
     found = []
-    for group in runs((task[["pass", "label", "n"]].astype("int64") @ [1 << 48, 7919, 1]).to_numpy()):
+    kinds = task[["pass", "label", "n"]].to_numpy(np.int64)
+    changes = np.any(kinds[1:] != kinds[:-1], 1)
+    for group in runs(np.cumsum(np.append(0, changes))):
         own = task.iloc[group]
         rows, ids = unit_rows(own["embedding"]), own["vec_id"].to_numpy()
         pairs = []
@@ -149,7 +151,10 @@ def link_similar_vectors(vectors: DataFrame) -> DataFrame:
     )
     same.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    keys = _sorting_keys(distinct, most_passes(distinct))
+    passes_by_label(distinct).write.parquet(f"{folder}/passes")
+    passes = spark.read.parquet(f"{folder}/passes")
+    keys = _sorting_keys(
+        distinct.withColumn("n", F.size("embedding")).join(passes, ["label", "n"], "left").withColumn("passes", F.coalesce("passes", F.lit(1))))
     order = [F.col(x) for x in ("pass", "label", "n", "key", "vec_id")]
     placed = number_rows(keys, order, "position", "long")
     block, place = F.floor(F.col("position") / ROWS), F.col("position") % ROWS

@@ -7,12 +7,15 @@ its rarest token, so a page only meets rules that share one with it.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sprintlens.functions.frames import bounded_broadcast
+
 # Labelled pages that must hold a combination, as a part of all and at least, and the part of those
 # that must be bad.
 MIN_SUPPORT, MIN_PAGES, MIN_CONFIDENCE = 0.002, 10, 0.6
@@ -62,50 +65,83 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(*parts), lambda x: ~x.rlike(r"=$|=\d+$")))
 
 
-def mine_rules(
-    pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
-    """Token combinations of bad pages: `tokens` and the rarest of them, `filed_under`.
+def labelled_tokens(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """page_id, tokens and bad of every labelled page. labels: doc_id (the page), toxic."""
+    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return pages.join(marks, pages["page_id"] == marks["doc_id"]).where(F.size("tokens") > 0).select(
+        "page_id", "tokens", (F.col("toxic") == 1).alias("bad"))
 
-    pages: page_id, tokens. labels: doc_id (the page), toxic; toxic pages are bad.
+
+def token_items(labelled: DataFrame, least: int) -> DataFrame:
+    """token and item: the tokens on `least` labelled pages or more; those on the very same pages are one item.
+
+    Tracking parameters, for example, always come together. As separate items, n of them would be
+    frequent in 2^n combinations that all mean the same.
     """
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    baskets = pages.join(marks, pages["page_id"] == marks["doc_id"]).select(
-        F.when(F.col("toxic") == 1, F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")
-    )
-    baskets = baskets.where(F.size("items") > 0)
-    min_support = min(1.0, max(min_support, MIN_PAGES / max(baskets.count(), 1)))
+    page = F.xxhash64("page_id")
+    places = labelled.select(page.alias("a"), F.xxhash64(F.lit(1), "page_id").alias("b"), F.explode("tokens").alias("token"))
+    marks = [F.sum(F.col(x).cast("decimal(38,0)")).alias(x) for x in ("a", "b")]
+    tokens = places.groupBy("token").agg(F.count("*").alias("n"), *marks).where(F.col("n") >= least)
+    return tokens.withColumn("item", F.min("token").over(Window.partitionBy("n", "a", "b"))).select("token", "item")
+
+
+def with_items(rows: DataFrame, key: str, items: DataFrame) -> DataFrame:
+    """key and items: what `items` has for the tokens of every row, if anything."""
+    listed = rows.select(key, F.explode("tokens").alias("token"))
+    return listed.join(items, "token").groupBy(key).agg(F.collect_set("item").alias("items"))
+
+
+def mine_rules(labelled: DataFrame, items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Combinations of items of bad pages: `needed` and the rarest of them, `filed_under`."""
+    bad = labelled.where("bad").select("page_id")
+    known = with_items(labelled, "page_id", items)
+    baskets = known.join(bad.withColumn("mark", F.array(F.lit(BAD))), "page_id", "left").select(
+        F.when(F.col("mark").isNotNull(), F.concat("items", "mark")).otherwise(F.col("items")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("tokens"))
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    listed = rules.withColumn("rule_id", F.xxhash64("tokens")).select("*", F.explode("tokens").alias("token"))
-    rarest = Window.partitionBy("rule_id").orderBy("freq", "token")
+    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("needed"))
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    listed = rules.withColumn("rule_id", F.xxhash64("needed")).select("*", F.explode("needed").alias("item"))
+    rarest = Window.partitionBy("rule_id").orderBy("freq", "item")
     return (
-        listed.join(single, "token")
+        listed.join(single, "item")
         .withColumn("place", F.row_number().over(rarest))
         .where("place = 1")
-        .select("tokens", F.col("token").alias("filed_under"))
+        .select("needed", F.col("item").alias("filed_under"))
     )
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[HostRule]) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, labels: DataFrame, rules: list[HostRule], min_support: float = MIN_SUPPORT, min_pages: int = MIN_PAGES,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every row of `pages`.
 
     The longest host rule that fits decides; a page without one is blocked if a mined rule matches
     its address. A null url or one without `://` has an empty host and path and is allowed.
-    Repeated rows get the same verdict; other columns are left out; without labels nothing is mined.
+    A mined rule is a combination of address tokens on `min_pages` labelled pages and the part
+    `min_support` of all, at least, of which the part `min_confidence` is bad. Repeated rows get the
+    same verdict; other columns are left out; an empty table gives no rows, and without labels nothing is
+    mined.
     """
     host, path = host_and_path(pages["url"])
     judged = pages.select(pages["page_id"].alias("page_id"), pages["url"].alias("url"), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     tokens = url_tokens(F.col("host"), F.col("path"), F.col("url")).alias("tokens")
     known = judged.where("host != ''").select("page_id", "url", tokens)
-    mined = mine_rules(known, labels).withColumnRenamed("tokens", "needed")
+    labelled = labelled_tokens(known, labels)
+    total = labelled.count()
+    least = max(min_pages, math.ceil(min_support * total))
+    # A page has few tokens, so few can be on so many pages.
+    items = bounded_broadcast(token_items(labelled, least))
+    # FP-growth takes a part of the pages with any item, and rounds up.
+    kept = with_items(labelled, "page_id", items).count()
+    mined = mine_rules(labelled, items, min(1.0, (least - 0.5) / max(kept, 1)), min_confidence)
     undecided = judged.where("host != '' and found is null").select("url", tokens).distinct()
+    met = with_items(undecided, "url", items)
     blocked = (
-        undecided.select("url", "tokens", F.explode("tokens").alias("filed_under"))
+        met.select("url", "items", F.explode("items").alias("filed_under"))
         .join(mined, "filed_under")
-        .where(F.size(F.array_except("needed", "tokens")) == 0)
+        .where(F.size(F.array_except("needed", "items")) == 0)
         .select("url", F.lit(True).alias("matched"))
         .distinct()
     )

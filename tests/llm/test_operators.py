@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -153,6 +155,14 @@ def test_similar_vectors_that_share_a_direction(spark):
     assert len(first) > 500 and [got[i] for i in range(len(rows))] == want.tolist()
 
 
+def test_vectors_of_different_length_under_close_labels(spark):
+    # Made-up vectors: label and length add up to the same number.
+    rows = [(1, [1.0] * 7920, 1), (2, [1.0], 2), (3, [2.0], 2), (4, [1.0] * 7920, 1), (None, [1.0], 2), (5, [1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors.link_similar_vectors(table).collect()}
+    assert got == {1: (1, 1), 4: (1, 1), 2: (1, 2), 3: (1, 2), None: (0, None), 5: (0, 5)}
+
+
 def test_top_products_match_all_scores(spark):
     rows, table = vectors(spark)
     points = {k: np.floor(1024 * np.array(v)).astype(int) for k, v, _ in rows if v and all(x is not None and np.isfinite(x) for x in v)}
@@ -278,6 +288,32 @@ def test_main_text_is_the_whole_article(tag):
     assert text.startswith("Head A lead. Paragraph 0,") and text.endswith("it goes on.") and text.count("Paragraph") == 20
 
 
+@pytest.mark.parametrize("piece", ["<div>", '<div a="', "<b><h1>", "</i>", "<!-", "<p x='1' y=>", '"<a href=', "<script>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    page = f"<article><h1>Head</h1><p>Some text, which is read.</p></article>{piece * (1_000_000 // len(piece))}"
+    start = time.process_time()
+    assert "Some text, which is read." in html_text.main_text(page)
+    assert time.process_time() - start < 20
+
+
+def test_headline_in_the_articles_own_header():
+    # A made-up page with a header of its own, one of the article and one of a part of it.
+    page = (
+        "<header><h1>Site</h1></header><article><header><h1>Head</h1><p>By A. Writer</p></header>"
+        "<section><header>Share this</header><p>Text, more text, and the end.</p></section></article>"
+    )
+    assert html_text.main_text(page) == "Head By A. Writer Text, more text, and the end."
+
+
+def test_texts_of_odd_pages(spark):
+    # Made-up rows: no html, none at all, a repeated row, and a column named like a result.
+    rows = [(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "<p>One</p><p>two", "x"), (3, "u", "<p>One</p><p>two", "x")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted(tuple(r) for r in html_text.extract_texts(table).select("page_id", "text", "n_chars").collect())
+    assert got == [(1, "", 0), (2, "", 0), (3, "One two", 7), (3, "One two", 7)]
+    assert html_text.extract_texts(table.limit(0)).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1?q", "http://a.example.com/en/", "https://x.net/es/1", "https://x.net", "no url", None, "http://notcom/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -298,3 +334,29 @@ def test_url_rules_are_mined_from_labels_of_the_pages_own_documents(spark, tmp_p
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     got = {r["page_id"]: r["verdict"] for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
     assert got == {i: "block" if i % 2 else "allow" for i in range(60)}
+
+
+@pytest.mark.parametrize("shared", [0, 30])
+def test_mined_url_rules_match_all_combinations(spark, shared):
+    # Made-up addresses of few words, some with tracking parameters that always come together.
+    rng = np.random.default_rng(shared)
+    tracking = "&".join(f"utm{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(shared))
+    urls = []
+    for i in range(120):
+        words = rng.choice(list("abcdef"), 3, replace=False)
+        urls.append(f"http://h/{words[0]}/{words[1]}?{words[2]}" + (f"&{tracking}" if shared and i % 3 == 0 else ""))
+    labels = {i: int("a" in urls[i][9:14] and i % 5 > 0) for i in range(0, 120, 2)}
+    split = lambda url: {f"path={x}" for x in url[9:].split("?")[0].split("/")} | {f"query={x}" for x in url.split("?")[1].split("&") if not x.startswith("utm")} | (
+        {"query=utm"} if "utm" in url else set()) | {"host=h"}
+    rules = []
+    for n in (1, 2, 3, 4, 5):
+        for need in itertools.combinations(sorted(set().union(*map(split, urls))), n):
+            have = [labels[i] for i in labels if split(urls[i]).issuperset(need)]
+            if len(have) >= 4 and sum(have) >= 4 and sum(have) >= 0.6 * len(have):
+                rules.append(set(need))
+    want = {i: "block" if any(split(x) >= r for r in rules) else "allow" for i, x in enumerate(urls)}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, table, [], 0.0, 4).collect()}
+    assert got == want and {"allow", "block"} == set(want.values())
+    assert url_filter.judge_urls(pages.limit(0), table, []).count() == 0
