@@ -29,7 +29,7 @@ SKETCH_BITS = 2048
 # is a signature that unrelated sets share. Narrower bands and more spare partitions prevent that.
 LOOSE = 85
 # Texts that one task compares, at most; longer ones count as one for so many characters.
-TEXTS, LONG_TEXT = 8192, 4096
+TEXTS, LONG_TEXT = 4096, 4096
 
 
 def most_differences(sizes: np.ndarray | int, similarity: int = SIMILARITY) -> np.ndarray | int:
@@ -199,22 +199,23 @@ def _possible_links(task: pd.DataFrame, similarity: int) -> pd.DataFrame:
     return _links(found)
 
 
-def _true_links(task: pd.DataFrame, length: int, similarity: int) -> pd.DataFrame:
+def _true_links(task: pa.Table, length: int, similarity: int) -> pa.Table:
     """Links that join all similar sets of a group, compared shingle by shingle."""
-    task = task.sort_values(["component", "set_id"], ignore_index=True)
-    sets = list(shingle_sets(pa.array(task["text"], pa.large_string()), length))
+    # The texts stay in Arrow, where they take a fraction of the memory.
+    sets = [own for texts in task["text"].chunks for own in shingle_sets(texts, length)]
+    rows = task.select(["component", "set_id", "n_shingles", "sketch", "side"]).to_pandas().sort_values(["component", "set_id"])
     found = []
-    for group in runs(task["component"].to_numpy()):
-        own = sets[group]
+    for group in runs(rows["component"].to_numpy()):
+        own = [sets[i] for i in rows.index[group]]
 
         def linked(i: int, j: int) -> bool:
             both = len(np.intersect1d(own[i], own[j], assume_unique=True))
             return 100 * both >= similarity * (len(own[i]) + len(own[j]) - both)
 
-        ids, roots = task["set_id"].to_numpy()[group], _joined(task.iloc[group], similarity, linked)
+        ids, roots = rows["set_id"].to_numpy()[group], _joined(rows.iloc[group], similarity, linked)
         moved = np.flatnonzero(roots != np.arange(len(ids)))
         found.append((ids[moved], ids[roots[moved]]))
-    return _links(found)
+    return pa.Table.from_pandas(_links(found), preserve_index=False)
 
 
 def link_similar_documents(documents: DataFrame, length: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
@@ -254,7 +255,7 @@ def link_similar_documents(documents: DataFrame, length: int = SHINGLE, similari
     chosen.join(texts, "doc_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     linked = connected_components(
-        meeting_places(texts, "component", "set_id", F.greatest(F.length("text") / LONG_TEXT, F.lit(1)), TEXTS).groupBy("task").applyInPandas(
+        meeting_places(texts, "component", "set_id", F.greatest(F.length("text") / LONG_TEXT, F.lit(1)), TEXTS).groupBy("task").applyInArrow(
             lambda task: _true_links(task, length, similarity), links
         )
     )

@@ -68,6 +68,8 @@ def chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
             offsets[first : last + 1] - offsets[first],
         )
         first = last
+    # The worker lives on; what Arrow has freed would otherwise stay with it.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(
