@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.functions.columns import is_done, is_visible
-from sprintlens.operators import actuals, admin, calendar, flags, metrics
+from sprintlens.operators import actuals, admin, calendar, flags, metrics, spellings
 from sprintlens.plans.reports import (
     KPIS_CTE, REPORT_DATE, WORKING_DAYS_CTE,
 )
@@ -153,6 +153,19 @@ def purge_sprints(
     return out["report"]
 
 
+def unify_spellings(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write subtasks, stories and capacity with one spelling for each person and project; list all spellings."""
+    t = Tables(spark, base_dir)
+    root = _root(spark, "unify_spellings", store_root)
+    names = write_tables(spark, root, {"spellings": spellings.spellings(t.subtasks(), t.stories(), t.owner_hours())})["spellings"]
+    write_tables(spark, root, {
+        "subtask_rows": spellings.respell(t.subtasks(), "owner", names, "owner"),
+        "story_rows": spellings.respell(t.stories(), "project", names, "project"),
+        "owner_hours": spellings.respell_hours(t.owner_hours(), names),
+    })
+    return names
+
+
 # ---------------------------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), used by the tests.
 
@@ -338,3 +351,16 @@ SELECT sprint_id, day_index, work_date, hours FROM (
                             ORDER BY CASE WHEN p.hours IS NULL THEN 1 ELSE 0 END, p.day_index) AS rn
   FROM burndown_points p JOIN working_days w ON w.sprint_id = p.sprint_id AND w.work_date = p.work_date
 ) x WHERE rn = 1"""
+
+# Accents and case as DuckDB knows them, white space of ASCII only: enough for the names of the test tables.
+UNIFY_SPELLINGS_SQL = """
+WITH used AS (
+  SELECT 'owner' AS kind, spelling, CAST(sum(n) AS BIGINT) AS uses FROM (
+    SELECT owner AS spelling, count(DISTINCT subtask_id) AS n FROM subtask_rows GROUP BY owner
+    UNION ALL SELECT owner, 0 FROM owner_hours) o
+  WHERE spelling IS NOT NULL GROUP BY spelling
+  UNION ALL SELECT 'project', project, count(*) FROM story_rows WHERE project IS NOT NULL GROUP BY project
+),
+named AS (SELECT *, trim(regexp_replace(strip_accents(lower(spelling)), '\\s+', ' ', 'g')) AS name FROM used)
+SELECT kind, spelling, first_value(spelling) OVER (PARTITION BY kind, name ORDER BY uses DESC, spelling) AS kept, uses
+FROM named"""
