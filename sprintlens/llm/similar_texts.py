@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.llm.groups import connected_components, meeting_places, runs
 from sprintlens.llm.words import chunks, mix, window_hashes, word_hashes
-from sprintlens.session import new_run_folder
+from sprintlens.session import new_run_folder, temporary_folders
 
 SHINGLE = 4
 # By default, sets link when 100 * intersection >= SIMILARITY * union.
@@ -231,17 +231,22 @@ def link_similar_documents(documents: DataFrame, length: int = SHINGLE, similari
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "similar-texts")
-    describe_sets(documents, length, similarity).write.parquet(f"{folder}/sets")
-    described = spark.read.parquet(f"{folder}/sets")
-    sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")
-    )
-    own = Window.partitionBy("signature")
-    signed = described.select("set_id", F.explode("signatures").alias("signature"))
-    signed = signed.withColumns({"leader": F.min("set_id").over(own), "_last": F.max("set_id").over(own)})
-    signed.where("leader < _last").select("leader", "set_id").distinct().join(
-        sets.select("set_id", "n_shingles", "sketch"), "set_id"
-    ).write.parquet(f"{folder}/candidates")
+    # Signatures take several times the space of all else and only serve to find candidates.
+    with temporary_folders(spark):
+        signed = new_run_folder(spark, "signatures")
+        describe_sets(documents, length, similarity).write.parquet(signed)
+        signed = spark.read.parquet(signed)
+        signed.drop("signatures").write.parquet(f"{folder}/sets")
+        described = spark.read.parquet(f"{folder}/sets")
+        sets = described.where("set_id is not null").groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")
+        )
+        own = Window.partitionBy("signature")
+        signed = signed.select("set_id", F.explode("signatures").alias("signature"))
+        signed = signed.withColumns({"leader": F.min("set_id").over(own), "_last": F.max("set_id").over(own)})
+        signed.where("leader < _last").select("leader", "set_id").distinct().join(
+            sets.select("set_id", "n_shingles", "sketch"), "set_id"
+        ).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     links = "a long, b long"
     near = meeting_places(candidates, "leader", "set_id").groupBy("task").applyInPandas(
