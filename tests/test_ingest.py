@@ -180,3 +180,11 @@ def test_header_check(spark):
     assert got[(2, "name")] == (None, True, True)
     assert got[(3, "task_id")] == (None, True, True)
     assert len([k for k in got if k[0] == 3]) == 3
+
+
+def test_each_text_is_searched_once(spark):
+    # An export row made up for the test.
+    export = _subtask_export(spark, [(1, 1, {"id_de_tarea_principal": "H1", "nombre": "Uno"})])
+    rows = ingest.normalize_subtask_export(export, _loads(spark, [(1, "subtareas", "S1", "a.csv")]))
+    steps = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("regexp_extract(" in x for x in steps) == 1
