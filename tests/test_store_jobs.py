@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sprintlens.operators import admin, merge
+from sprintlens.sources.results import writer_to
 
 UTC = dt.timezone.utc
 D = dt.date
@@ -82,3 +83,9 @@ def test_init_actuals_twice_changes_nothing(spark, data_root, tmp_path):
         return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
     assert rows(once) == rows(twice)
     assert once.count() > actuals.distinct_points(t.burndown()).count()
+
+
+def test_written_tables_have_bounded_files(spark, tmp_path):
+    rows = spark.range(250_000).coalesce(1)
+    assert writer_to(spark, str(tmp_path))("rows", rows).count() == 250_000
+    assert len(list((tmp_path / "rows").glob("part-*.parquet"))) == 3
