@@ -31,3 +31,5 @@ def test_totals_after_loads_of_many_rows(spark, rows):
     store = spark.createDataFrame([], S.TABLE_DDL[S.SUBTASKS])
     timeline = history.kpi_timeline(store, rows, loads)
     assert "21), REPARTITION_BY_NUM" in plan(timeline)
+    changes = history.pending_changes(store, rows, timeline.select("load_id", "sprint_id", "as_of", "pending_hours"))
+    assert [tuple(r)[3:] for r in changes.collect()] == [(0, 2000, 0, 0, 0, 2000)]
