@@ -26,6 +26,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_history_of_many_rows(rows):
+    assert "21), REPARTITION_BY_NUM" in plan(history.subtask_history(rows))
+
+
 def test_totals_after_loads_of_many_rows(spark, rows):
     loads = spark.createDataFrame([(1, "S1", DAY)], "load_id long, sprint_id string, as_of date")
     store = spark.createDataFrame([], S.TABLE_DDL[S.SUBTASKS])
