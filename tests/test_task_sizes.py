@@ -8,7 +8,7 @@ import pytest
 
 from sprintlens import schemas as S
 from sprintlens.functions import frames
-from sprintlens.operators import history, merge
+from sprintlens.operators import flow, history, merge
 
 ROWS_DDL = merge.SUBTASK_DDL.replace("subtask_id string", "load_id long, row_no int") + ", as_of date, uploaded_at timestamp"
 DAY = dt.date(2025, 11, 3)
@@ -30,6 +30,11 @@ def test_history_of_many_rows(rows):
     assert "21), REPARTITION_BY_NUM" in plan(history.subtask_history(rows))
 
 
+def test_burndown_of_many_rows(spark, rows):
+    calendar = spark.createDataFrame([("S1", DAY, 0)], "sprint_id string, work_date date, day_index int")
+    assert "21), REPARTITION_BY_NUM" in plan(flow.burndown_as_known_on(rows, calendar))
+
+
 def test_totals_after_loads_of_many_rows(spark, rows):
     loads = spark.createDataFrame([(1, "S1", DAY)], "load_id long, sprint_id string, as_of date")
     store = spark.createDataFrame([], S.TABLE_DDL[S.SUBTASKS])
