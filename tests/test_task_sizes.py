@@ -42,3 +42,19 @@ def test_totals_after_loads_of_many_rows(spark, rows):
     assert "21), REPARTITION_BY_NUM" in plan(timeline)
     changes = history.pending_changes(store, rows, timeline.select("load_id", "sprint_id", "as_of", "pending_hours"))
     assert [tuple(r)[3:] for r in changes.collect()] == [(0, 2000, 0, 0, 0, 2000)]
+
+
+def test_merge_of_many_rows(spark, rows):
+    store = spark.createDataFrame([], merge.SUBTASK_DDL)
+    merged = merge.upsert_subtasks(store, rows)
+    assert "21), REPARTITION_BY_NUM" in plan(merged)
+    assert merged.count() == 2000
+
+
+def test_vanished_among_many_rows(spark, rows):
+    loads = spark.createDataFrame([(1, "S1", DAY)], "load_id long, sprint_id string, as_of date")
+    store = spark.createDataFrame(
+        [("id", "S1", "H1", "gone", "Ana", 3, "", None, None, False, False)], merge.SUBTASK_DDL)
+    vanished = history.vanished_subtasks(store, rows, loads)
+    assert "21), REPARTITION_BY_NUM" in plan(vanished)
+    assert [(r["name"], r["reason"], r["last_seen"]) for r in vanished.collect()] == [("gone", "gone", None)]
