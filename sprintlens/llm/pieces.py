@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from sprintlens.llm.worker_memory import kept_by_worker
+
 # Words in one generation of the memory (a worker keeps two, some 50 MB together) and the longest
 # one worth keeping.
 MOST_WORDS = 100_000
@@ -127,7 +128,7 @@ class PieceEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker(2)
 def worker_encoder(tokenizer: str, keeps_space: bool, most_words: int = MOST_WORDS) -> PieceEncoder:
-    """The encoder of this Python worker for a tokenizer given as JSON; later tasks go on with it."""
+    """The encoder of this Python worker for a tokenizer given as JSON; later tasks that encode go on with it."""
     return PieceEncoder(Tokenizer.from_str(tokenizer), keeps_space, most_words)

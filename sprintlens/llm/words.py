@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from sprintlens.llm.worker_memory import forget_kept
+
 # Bytes of text hashed together; bounds the working memory to about 60 bytes for each.
 CHUNK_BYTES = 1 << 19
 
@@ -57,6 +59,8 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about CHUNK_BYTES: which texts, their bytes, where each begins."""
+    # An encoder of an earlier job, with the words it remembers, takes more memory than all that is done here.
+    forget_kept()
     data, offsets = text_buffers(texts)
     first = 0
     while first < len(texts):

@@ -7,15 +7,19 @@ import itertools
 import os
 import re
 import time
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from sprintlens.llm import byte_bpe, chat, html_text, language, metric_tree, packing, passages
-from sprintlens.llm import similar_texts, similar_vectors, url_filter
+from sprintlens.llm import pieces, similar_texts, similar_vectors, url_filter
+from sprintlens.llm.words import chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, n_words string"
@@ -185,6 +189,14 @@ def test_encoding_is_exact_and_reversible(docs):
         assert len(row["ids"]) == len(row["starts"]) == len(row["ends"])
 
 
+def test_encoder_kept_by_a_worker_goes_when_other_work_on_texts_begins():
+    tokenizer = Tokenizer(models.BPE()).to_str()
+    encoder = weakref.ref(pieces.worker_encoder(tokenizer, False))
+    assert encoder() is not None and pieces.worker_encoder(tokenizer, False) is encoder()
+    assert len(list(chunks(pa.array(["some words"])))) == 1
+    assert encoder() is None
+
+
 def test_packing_keeps_every_token_without_gaps(docs, no_docs):
     tokenizer = packing.word_tokenizer()
     rows = packing.pack_documents(docs, tokenizer, capacity=64).collect()
